@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjordcast.session import materialize
+from fjordcast.session import reuse
 
 _LOCAL_BITS = 33
 
@@ -14,23 +16,21 @@ def with_global_rank(df: DataFrame, order: list[str], name: str = "rank") -> Dat
     """Add ``name``: the 0-based position of each row in the total order ``order``.
 
     The rows are range-partitioned and sorted, each row gets its position inside its
-    partition, and a prefix sum over the per-partition counts (one row per partition,
-    broadcast) turns that into a global position. The order must be total (no ties) for
-    the numbers to be repeatable; they then do not depend on how the ranges were cut.
+    partition, and a prefix sum over the per-partition row counts (one small number per
+    partition, gathered on the driver) turns that into a global position. The order must
+    be total (no ties); the numbers then do not depend on where the ranges were cut.
     """
-    ordered = (
+    ordered = reuse(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
     )
-    ordered = materialize(ordered).select(
-        *df.columns,
-        F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
-        (F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local"),
-    )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return ordered.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + F.col("_local")).alias(name)
-    )
+    counts = dict(ordered.groupBy("_part").count().collect())
+    if not counts:
+        return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
+    parts = sorted(counts)
+    starts = [0] + list(accumulate(counts[p] for p in parts))[:-1]
+    offset = F.create_map(*[x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))])
+    local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
+    return ordered.select(*df.columns, (offset[F.col("_part")] + local).alias(name))

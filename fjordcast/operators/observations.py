@@ -77,14 +77,17 @@ def good_observations(
 ) -> DataFrame:
     """Observations of ``element`` with quality 0 and a value, keyed by station, date and hour.
 
-    Filters run before any grouping so that only surviving rows are shuffled.
+    The full sensor id is kept as ``sensor_id`` (Spark resolves names without regard to
+    case, so it cannot sit beside ``sourceid``). Filters run before any grouping so that
+    only surviving rows are shuffled.
     """
     obs = flatten_observations(items, ["elementId", "value", "unit", "qualityCode"])
     return (
         obs.where((F.col("elementId") == element) & (F.col("qualityCode") == 0) & is_present("value"))
+        .withColumnRenamed("sourceId", "sensor_id")
         .withColumns(
             {
-                "sourceid": station_of_source("sourceId"),
+                "sourceid": station_of_source("sensor_id"),
                 "datek": date_key_of("referenceTime"),
                 "timek": hour_key_of("referenceTime"),
             }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fjordcast.functions.geo import chord_to_km, haversine_km, squared_degrees, unit_vector
 from fjordcast.operators.stations import located_stations
-from fjordcast.session import materialize
+from fjordcast.session import reuse
 
 NEAREST_COLUMNS = ["stop_id", "bkey", "sourceid", "distance"]
 K_NEAREST_COLUMNS = ["stop_id", "rank", "sourceid", "distance"]
@@ -43,24 +43,30 @@ def grid_knn(
     ``bound(margin)`` turns a grid distance into the least ranking distance of any
     candidate outside the searched block. With ``tolerance`` t > 0 a point settles once its
     best candidate is within (1 + t) of that bound, so the choice is at most (1 + t) times
-    the true minimum. Ties rank by ``cid``.
+    the true minimum. Ties rank by ``cid``. Points without any candidate give no rows.
     """
     pcols = [f"p{j}" for j in range(dims)]
     qcols = [f"q{j}" for j in range(dims)]
-    stats = (
-        points.select(*[F.col(p).alias(f"x{j}") for j, p in enumerate(pcols)])
-        .unionByName(candidates.select(*[F.col(q).alias(f"x{j}") for j, q in enumerate(qcols)]))
-        .agg(*[F.min(f"x{j}").alias(f"lo{j}") for j in range(dims)], *[F.max(f"x{j}").alias(f"hi{j}") for j in range(dims)])
-        .first()
+    both = points.select(*[F.col(p).alias(f"x{j}") for j, p in enumerate(pcols)], F.lit(0).alias("_c")).unionByName(
+        candidates.select(*[F.col(q).alias(f"x{j}") for j, q in enumerate(qcols)], F.lit(1).alias("_c"))
     )
-    n_cand = candidates.count()
-    if n_cand == 0 or stats is None or stats["lo0"] is None:
-        return points.sparkSession.createDataFrame([], "pid string, rank int, cid string, dist double")
+    stats = both.agg(
+        *[F.min(f"x{j}").alias(f"lo{j}") for j in range(dims)],
+        *[F.max(f"x{j}").alias(f"hi{j}") for j in range(dims)],
+        F.sum("_c").alias("n_cand"),
+    ).first()
+    n_cand = int(stats["n_cand"] or 0)
+    empty = points.sparkSession.createDataFrame([], "pid string, rank int, cid string, dist double")
+    if n_cand == 0 or stats["lo0"] is None:
+        return empty
     lo = [float(stats[f"lo{j}"]) for j in range(dims)]
     span = max(float(stats[f"hi{j}"]) - lo[j] for j in range(dims)) or 1.0
     cell = span / max(1.0, n_cand ** (1.0 / dims)) / 2.0
     offsets = F.array(
-        *[F.struct(*[F.lit(o).alias(f"o{j}") for j, o in enumerate(off)]) for off in itertools.product((-1, 0, 1), repeat=dims)]
+        *[
+            F.struct(*[F.lit(o).alias(f"o{j}") for j, o in enumerate(off)])
+            for off in itertools.product((-1, 0, 1), repeat=dims)
+        ]
     )
     point_cols = points.columns
     pending = points
@@ -68,40 +74,36 @@ def grid_knn(
     while True:
         final = cell >= span
         c = F.lit(cell)
-        cells = {f"g{j}": F.floor((F.col(p) - F.lit(lo[j])) / c) for j, p in enumerate(pcols)}
-        located = pending.withColumns(cells)
+        located = pending.withColumns({f"g{j}": F.floor((F.col(p) - F.lit(lo[j])) / c) for j, p in enumerate(pcols)})
         frac = [(F.col(p) - F.lit(lo[j])) - F.col(f"g{j}") * c for j, p in enumerate(pcols)]
         margin = c + F.least(*[F.least(f, c - f) for f in frac]) if dims > 1 else c + F.least(frac[0], c - frac[0])
         probes = located.withColumn("_bound", bound(margin)).select(
             *point_cols, "_bound", *[f"g{j}" for j in range(dims)], F.explode(offsets).alias("_o")
-        ).select(
-            *point_cols, "_bound", *[(F.col(f"g{j}") + F.col(f"_o.o{j}")).alias(f"n{j}") for j in range(dims)]
-        )
+        ).select(*point_cols, "_bound", *[(F.col(f"g{j}") + F.col(f"_o.o{j}")).alias(f"n{j}") for j in range(dims)])
         keyed = candidates.withColumns({f"n{j}": F.floor((F.col(q) - F.lit(lo[j])) / c) for j, q in enumerate(qcols)})
         pairs = probes.join(keyed, [f"n{j}" for j in range(dims)]).select(
             "pid", "cid", "_bound", distance().alias("dist")
         )
         by_point = Window.partitionBy("pid").orderBy("dist", "cid")
-        top = pairs.withColumn("rank", F.row_number().over(by_point)).where(F.col("rank") <= k)
         per_point = Window.partitionBy("pid")
-        top = top.withColumns(
-            {"_found": F.count(F.lit(1)).over(per_point), "_worst": F.max("dist").over(per_point)}
+        top = (
+            pairs.withColumn("rank", F.row_number().over(by_point))
+            .where(F.col("rank") <= k)
+            .withColumns({"_found": F.count(F.lit(1)).over(per_point), "_worst": F.max("dist").over(per_point)})
         )
         if final:
-            ok = F.lit(True)
+            settled.append(top.select("pid", "rank", "cid", "dist"))
+            break
+        if tolerance > 0:
+            closer = F.col("_worst") <= F.col("_bound") * F.lit(1.0 + tolerance)
         else:
-            limit = F.col("_bound") * F.lit(1.0 + tolerance) if tolerance > 0 else F.col("_bound") * F.lit(1.0 - _SAFETY)
-            enough = (F.col("_found") == F.lit(min(k, n_cand))) if n_cand < k else (F.col("_found") == F.lit(k))
-            full = F.col("_found") == F.lit(n_cand)
-            closer = (F.col("_worst") <= limit) if tolerance > 0 else (F.col("_worst") < limit)
-            ok = full | (enough & closer)
-        level = materialize(top.withColumn("_ok", ok).select("pid", "rank", "cid", "dist", "_ok"))
+            closer = F.col("_worst") < F.col("_bound") * F.lit(1.0 - _SAFETY)
+        ok = (F.col("_found") == F.lit(n_cand)) | ((F.col("_found") == F.lit(k)) & closer)
+        level = reuse(top.withColumn("_ok", ok).select("pid", "rank", "cid", "dist", "_ok"))
         settled.append(level.where("_ok").select("pid", "rank", "cid", "dist"))
-        if final:
-            break
         done = level.where("_ok").select("pid").distinct()
-        pending = materialize(pending.join(done, "pid", "left_anti"))
-        if pending.isEmpty():
+        pending = reuse(pending.join(done, "pid", "left_anti"))
+        if pending.count() == 0:
             break
         cell *= growth
     out = settled[0]

@@ -92,9 +92,13 @@ staged AS (
   WHERE datek <= 20250330
     AND sourceid IN (SELECT station_id FROM report_stations WHERE enabled)
 ),
+ranked_pairs AS (
+  SELECT bkey, sourceid, row_number() OVER (ORDER BY bkey, sourceid) - 1 AS pair_rank FROM stop_station
+),
 facts AS (
-  SELECT b.bkey, r.sourceid AS weatherskey, r.timek AS ktime, r.datek AS kdate, r.value AS temperatur
-  FROM staged r JOIN stop_station b ON r.sourceid = b.sourceid
+  SELECT ((CAST(r.datek AS BIGINT) - 20000000) * 24 + r.timek) * 274877906944 + b.pair_rank AS skey,
+         b.bkey, r.sourceid AS weatherskey, r.timek AS ktime, r.datek AS kdate, r.value AS temperatur
+  FROM staged r JOIN ranked_pairs b ON r.sourceid = b.sourceid
 )
 """
 
@@ -124,4 +128,289 @@ STOP_STATION_BRIDGE_SQL = BASE_CTES + "SELECT bkey, sourceid FROM stop_station"
 
 ROUTE_STOP_BRIDGE_SQL = BASE_CTES + "SELECT bkey, routekey FROM route_stop"
 
-FACT_ROWS_SQL = BASE_CTES + "SELECT bkey, weatherskey, ktime, kdate, temperatur FROM facts"
+FACT_ROWS_SQL = BASE_CTES + "SELECT skey, bkey, weatherskey, ktime, kdate, temperatur FROM facts"
+
+DAILY_FACT_LOAD_SQL = BASE_CTES + """
+SELECT skey, bkey, weatherskey, ktime, kdate, temperatur FROM facts WHERE kdate = 20250315
+"""
+
+STATION_DIMENSION_SQL = BASE_CTES + "SELECT weatherskey, name, latitude, longitude FROM station_dim"
+
+STATION_COUNTY_FILTER_SQL = BASE_CTES + """
+SELECT s.weatherskey, s.name, s.latitude, s.longitude
+FROM station_dim s JOIN weather_stations w ON s.weatherskey = w.station_id
+WHERE lower(w.county) = lower('Storby')
+"""
+
+STOP_DIMENSION_SQL = BASE_CTES + "SELECT bkey, buss_stopp_id, buss_stopp_name, latitude, longitude FROM stop_dim"
+
+ROUTE_DIMENSION_SQL = BASE_CTES + "SELECT routekey, route_long_name, route_short_name, type FROM route_dim"
+
+ROUTE_CALL_COUNTS_SQL = BASE_CTES + """
+SELECT routekey, bkey, count(*) AS calls, count(DISTINCT trip_id) AS trips
+FROM calls WHERE bkey IS NOT NULL AND routekey IS NOT NULL GROUP BY routekey, bkey
+"""
+
+STOP_KEY_COLLISIONS_SQL = BASE_CTES + """
+SELECT bkey, count(*) AS row_count, list_sort(list(stop_id)) AS stop_ids
+FROM stop_dim WHERE bkey IS NOT NULL GROUP BY bkey HAVING count(*) >= 2
+"""
+
+ROUTE_KEY_COLLISIONS_SQL = BASE_CTES + """
+SELECT routekey, count(*) AS row_count, list_sort(list(route_id)) AS route_ids
+FROM route_dim WHERE routekey IS NOT NULL GROUP BY routekey HAVING count(*) >= 2
+"""
+
+ROUTE_NAMESAKES_SQL = """
+SELECT route_long_name, count(*) AS route_count, list_sort(list(route_id)) AS route_ids
+FROM feed_routes WHERE route_long_name IS NOT NULL GROUP BY route_long_name HAVING count(*) >= 2
+"""
+
+FEED_KEY_NOT_INTEGER_SQL = BASE_CTES + """
+SELECT 'feed_stops' AS source_table, stop_id AS id,
+       nullif(regexp_extract(stop_id, '([\\p{L}\\p{N}_]+)$', 1), '') AS stripped_id
+FROM stop_dim WHERE buss_stopp_id IS NULL
+UNION ALL
+SELECT 'feed_routes', route_id, nullif(regexp_extract(route_id, '([\\p{L}\\p{N}_]+)$', 1), '')
+FROM route_dim WHERE routekey IS NULL
+"""
+
+FEED_ORPHAN_REFERENCES_SQL = """
+SELECT 'feed_stop_times.trip_id' AS reference, trip_id AS value, count(*) AS row_count
+FROM feed_stop_times WHERE trip_id IS NOT NULL AND trip_id NOT IN (SELECT trip_id FROM feed_trips) GROUP BY trip_id
+UNION ALL
+SELECT 'feed_stop_times.stop_id', stop_id, count(*) FROM feed_stop_times
+WHERE stop_id IS NOT NULL AND stop_id NOT IN (SELECT stop_id FROM feed_stops) GROUP BY stop_id
+UNION ALL
+SELECT 'feed_trips.route_id', route_id, count(*) FROM feed_trips
+WHERE route_id IS NOT NULL AND route_id NOT IN (SELECT route_id FROM feed_routes) GROUP BY route_id
+UNION ALL
+SELECT 'feed_stops.parent_station', parent_station, count(*) FROM feed_stops
+WHERE parent_station IS NOT NULL AND parent_station NOT IN (SELECT stop_id FROM feed_stops) GROUP BY parent_station
+"""
+
+ALLOW_LISTED_READINGS_SQL = BASE_CTES + """
+SELECT * FROM readings WHERE sourceid IN (SELECT station_id FROM report_stations WHERE enabled)
+"""
+
+REJECTED_RESPONSES_SQL = """
+SELECT response_id, requested_sources, status_code, error.message AS message, error.reason AS reason
+FROM obs_responses WHERE status_code <> 200 OR error IS NOT NULL
+"""
+
+OBSERVATION_FLATTEN_SQL = BASE_CTES + """
+SELECT response_id, item_pos, obs_pos, sourceId, referenceTime, o.elementId AS elementId, o.value AS value,
+       o.unit AS unit, o.level.value AS level_value, o.timeResolution AS timeResolution, o.qualityCode AS qualityCode
+FROM flat
+"""
+
+STATION_DAILY_TEMPERATURE_SUMMARY_SQL = BASE_CTES + """
+SELECT sourceid, datek, count(*) AS hours, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS mean_value, min(timek) FILTER (WHERE value = mx) AS max_hour
+FROM (SELECT *, max(value) OVER (PARTITION BY sourceid, datek) AS mx FROM readings)
+GROUP BY sourceid, datek
+"""
+
+STATION_QUALITY_SUMMARY_SQL = BASE_CTES + """,
+items AS (SELECT DISTINCT ON (response_id, item_pos) * FROM obs_items),
+f AS (SELECT split_part(sourceId, ':', 1) AS station, unnest(observations) AS o FROM items)
+SELECT station AS sourceid, o.elementId AS elementId, count(*) AS total,
+       count(*) FILTER (WHERE o.qualityCode = 0) AS good,
+       count(*) FILTER (WHERE o.qualityCode <> 0) AS flagged,
+       count(*) FILTER (WHERE o.qualityCode IS NULL) AS unknown,
+       count(*) FILTER (WHERE o.value IS NULL OR isnan(o.value)) AS no_value
+FROM f GROUP BY station, o.elementId
+"""
+
+SENSOR_DISAGREEMENT_SQL = BASE_CTES + """,
+in_period AS (SELECT * FROM good WHERE datek >= 20250301 AND datek < 20250331),
+per_sensor AS (
+  SELECT sourceid, datek, timek, full_source, value, response_id, item_pos, obs_pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY sourceid, datek, timek, full_source
+                                 ORDER BY response_id, item_pos, obs_pos) AS rn FROM in_period) WHERE rn = 1
+)
+SELECT sourceid, datek, timek, count(*) AS sensors, min(value) AS min_value, max(value) AS max_value,
+       arg_min(full_source, (response_id, item_pos, obs_pos)) AS kept_sensor
+FROM per_sensor GROUP BY sourceid, datek, timek HAVING count(*) >= 2
+"""
+
+REFETCH_CONFLICTS_SQL = BASE_CTES + """,
+m AS (
+  SELECT sourceId AS src, referenceTime AS rt, o.elementId AS el, o.level.value AS lv, o.value AS v,
+         response_id, item_pos, obs_pos
+  FROM flat WHERE o.value IS NOT NULL AND NOT isnan(o.value)
+)
+SELECT src AS sourceId, rt AS referenceTime, el AS elementId, lv AS level_value,
+       count(DISTINCT response_id) AS response_count, count(DISTINCT v) AS value_count,
+       arg_min(v, (response_id, item_pos, obs_pos)) AS first_value,
+       arg_min(v, (-response_id, item_pos, obs_pos)) AS last_value
+FROM m GROUP BY src, rt, el, lv
+HAVING count(DISTINCT response_id) >= 2 AND count(DISTINCT v) >= 2
+"""
+
+LATE_READING_CORRECTIONS_SQL = BASE_CTES + """,
+timed AS (
+  SELECT g.*, (epoch_us(r.fetched_at) < (epoch(strptime(CAST(g.datek AS VARCHAR), '%Y%m%d')) + 86400 + 30 * 3600)
+               * 1000000) AS on_time
+  FROM good g JOIN obs_responses r ON g.response_id = r.response_id
+  WHERE g.datek >= 20250301 AND g.datek < 20250331
+),
+full_first AS (
+  SELECT sourceid, datek, timek, arg_min(value, (response_id, item_pos, obs_pos)) AS new_value
+  FROM timed GROUP BY ALL
+),
+on_time_first AS (
+  SELECT sourceid, datek, timek, arg_min(value, (response_id, item_pos, obs_pos)) AS old_value
+  FROM timed WHERE on_time GROUP BY ALL
+)
+SELECT f.sourceid, f.datek, f.timek, o.old_value, f.new_value
+FROM full_first f LEFT JOIN on_time_first o USING (sourceid, datek, timek)
+WHERE o.old_value IS NULL OR o.old_value <> f.new_value
+"""
+
+STATION_LATEST_READING_SQL = BASE_CTES + """,
+latest AS (
+  SELECT sourceid, arg_max(datek, (datek, timek)) AS last_datek, arg_max(timek, (datek, timek)) AS last_timek,
+         arg_max(value, (datek, timek)) AS last_value
+  FROM readings GROUP BY sourceid
+),
+landed AS (
+  SELECT split_part(i.sourceId, ':', 1) AS station, max(r.fetched_at) AS last_fetched_at
+  FROM obs_items i JOIN obs_responses r ON i.response_id = r.response_id WHERE r.status_code = 200
+  GROUP BY 1
+)
+SELECT l.sourceid, l.last_datek, l.last_timek, l.last_value, d.last_fetched_at
+FROM latest l LEFT JOIN landed d ON l.sourceid = d.station
+"""
+
+STATION_HOUR_COVERAGE_SQL = BASE_CTES + """,
+ids AS (SELECT DISTINCT station_id FROM report_stations WHERE enabled),
+days AS (SELECT CAST(strftime(DATE '2025-03-01' + CAST(i AS INTEGER), '%Y%m%d') AS INTEGER) AS datek
+         FROM range(30) t(i)),
+grid AS (SELECT station_id, datek, h FROM ids, days, range(24) r(h))
+SELECT g.station_id, g.datek, CAST(count(*) FILTER (WHERE r.timek IS NULL) AS INTEGER) AS missing_hours,
+       coalesce(list_sort(list(CAST(g.h AS INTEGER)) FILTER (WHERE r.timek IS NULL)), []) AS missing
+FROM grid g LEFT JOIN readings r ON r.sourceid = g.station_id AND r.datek = g.datek AND r.timek = g.h
+GROUP BY g.station_id, g.datek
+"""
+
+K_NEAREST_STATIONS_SQL = BASE_CTES + """
+SELECT stop_id, CAST(rn AS INTEGER) AS rank, sourceid, distance FROM (
+  SELECT stop_id, sourceid, distance,
+         row_number() OVER (PARTITION BY stop_id ORDER BY distance, sourceid) AS rn FROM stop_pairs)
+WHERE rn <= 3
+"""
+
+NEAREST_REPORTING_STATION_SQL = BASE_CTES + """,
+listed AS (
+  SELECT * FROM candidates WHERE weatherskey IN (SELECT station_id FROM report_stations WHERE enabled)
+),
+lp AS (
+  SELECT s.stop_id, c.weatherskey AS sourceid,
+         (s.latitude - c.latitude) * (s.latitude - c.latitude)
+           + (s.longitude - c.longitude) * (s.longitude - c.longitude) AS distance
+  FROM stop_dim s JOIN listed c ON true WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+)
+SELECT s.stop_id, s.bkey, p.sourceid, p.distance FROM stop_dim s LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY stop_id ORDER BY distance, sourceid) AS rn FROM lp
+) p ON s.stop_id = p.stop_id AND p.rn = 1
+"""
+
+STOPS_WITHOUT_READINGS_SQL = BASE_CTES + """,
+got AS (SELECT DISTINCT bkey, weatherskey FROM facts WHERE kdate = 20250315)
+SELECT n.stop_id,
+       CASE WHEN n.bkey IS NULL THEN 'no_key'
+            WHEN n.sourceid IS NULL THEN 'no_station'
+            WHEN n.sourceid NOT IN (SELECT station_id FROM report_stations WHERE enabled) THEN 'not_listed'
+            ELSE 'no_reading' END AS reason
+FROM nearest n
+WHERE NOT EXISTS (SELECT 1 FROM got g WHERE g.bkey = n.bkey AND g.weatherskey = n.sourceid)
+"""
+
+ROUTE_STAR_CTES = BASE_CTES + """,
+on_route AS (
+  SELECT DISTINCT rb.bkey, r.route_long_name
+  FROM route_stop rb JOIN route_dim r ON r.routekey = rb.routekey WHERE r.route_long_name IS NOT NULL
+)
+"""
+
+ROUTE_MAX_TEMPERATURE_DAY_SCOPE_SQL = ROUTE_STAR_CTES + """,
+day_rows AS (
+  SELECT o.route_long_name, s.buss_stopp_name, f.temperatur
+  FROM facts f JOIN on_route o ON f.bkey = o.bkey JOIN stop_dim s ON s.bkey = f.bkey WHERE f.kdate = 20250315
+),
+mx AS (SELECT route_long_name, max(temperatur) AS max_temperature FROM day_rows GROUP BY 1)
+SELECT m.route_long_name, max(d.buss_stopp_name) AS stop_name, m.max_temperature
+FROM mx m JOIN day_rows d ON d.route_long_name = m.route_long_name AND d.temperatur = m.max_temperature
+GROUP BY m.route_long_name, m.max_temperature
+"""
+
+ROUTE_MAX_TEMPERATURE_ALL_DAYS_SQL = ROUTE_STAR_CTES + """,
+day_max AS (
+  SELECT o.route_long_name, f.kdate, max(f.temperatur) AS max_temperature
+  FROM facts f JOIN on_route o ON f.bkey = o.bkey GROUP BY 1, 2
+),
+hist AS (
+  SELECT o.route_long_name, s.buss_stopp_name, f.temperatur
+  FROM facts f JOIN on_route o ON f.bkey = o.bkey JOIN stop_dim s ON s.bkey = f.bkey
+)
+SELECT m.route_long_name, m.kdate, max(h.buss_stopp_name) AS stop_name, m.max_temperature
+FROM day_max m JOIN hist h ON h.route_long_name = m.route_long_name AND h.temperatur = m.max_temperature
+GROUP BY m.route_long_name, m.kdate, m.max_temperature
+"""
+
+ROUTE_DAILY_MAX_SQL = ROUTE_STAR_CTES + """
+SELECT o.route_long_name, f.kdate, max(f.temperatur) AS max_temperature, count(*) AS fact_count
+FROM facts f JOIN on_route o ON f.bkey = o.bkey GROUP BY 1, 2
+"""
+
+STOP_DAILY_MAX_TEMPERATURE_SQL = BASE_CTES + """
+SELECT bkey, kdate, max(temperatur) AS max_temperature,
+       arg_min(ktime, (-temperatur, ktime)) AS first_hour
+FROM facts GROUP BY bkey, kdate
+"""
+
+ROUTE_STOP_TEMPERATURES_SQL = BASE_CTES + """
+SELECT r.route_long_name, s.buss_stopp_name, f.bkey, rb.routekey, f.ktime, f.temperatur
+FROM facts f JOIN stop_dim s ON s.bkey = f.bkey JOIN route_stop rb ON rb.bkey = f.bkey
+JOIN route_dim r ON r.routekey = rb.routekey
+WHERE f.kdate = 20250315
+"""
+
+DAILY_LOAD_SUMMARY_SQL = BASE_CTES + """,
+days AS (SELECT CAST(strftime(DATE '2025-03-01' + CAST(i AS INTEGER), '%Y%m%d') AS INTEGER) AS datek
+         FROM range(30) t(i)),
+rd AS (SELECT datek, count(*) AS readings, count(DISTINCT sourceid) AS stations FROM readings
+       WHERE sourceid IN (SELECT station_id FROM report_stations WHERE enabled) GROUP BY datek),
+fc AS (SELECT kdate AS datek, count(*) AS facts, count(DISTINCT bkey) AS stops FROM facts GROUP BY 1),
+rj AS (SELECT TRY_CAST(replace(substr(r.referencetime, 1, 10), '-', '') AS INTEGER) AS datek, count(*) AS rejected
+       FROM obs_responses r WHERE r.status_code <> 200 OR r.error IS NOT NULL GROUP BY 1)
+SELECT d.datek, coalesce(readings, 0) AS readings, coalesce(stations, 0) AS stations,
+       coalesce(facts, 0) AS facts, coalesce(stops, 0) AS stops, coalesce(rejected, 0) AS rejected
+FROM days d LEFT JOIN rd USING (datek) LEFT JOIN fc USING (datek) LEFT JOIN rj USING (datek)
+"""
+
+NEAREST_STATION_GEODESIC_SQL = BASE_CTES + """,
+gp AS (
+  SELECT s.stop_id, c.weatherskey AS sourceid,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(c.latitude) - radians(s.latitude)) / 2), 2)
+           + cos(radians(s.latitude)) * cos(radians(c.latitude))
+             * pow(sin((radians(c.longitude) - radians(s.longitude)) / 2), 2)))) AS distance_km
+  FROM stop_dim s JOIN candidates c ON true WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stop_id ORDER BY distance_km, sourceid) AS rn
+                        FROM gp) WHERE rn = 1)
+SELECT b.stop_id, b.sourceid, b.distance_km, n.sourceid AS planar_sourceid
+FROM best b JOIN nearest n ON n.stop_id = b.stop_id
+"""
+
+FACT_CALENDAR_ENRICHMENT_SQL = BASE_CTES + """
+SELECT f.skey, f.bkey, f.weatherskey, f.temperatur, strptime(CAST(f.kdate AS VARCHAR), '%Y%m%d')::DATE AS date_actual,
+       rpad(dayname(strptime(CAST(f.kdate AS VARCHAR), '%Y%m%d')), 9, ' ') AS day_name,
+       isodow(strptime(CAST(f.kdate AS VARCHAR), '%Y%m%d')) >= 6 AS weekend_indr,
+       CAST(f.ktime AS SMALLINT) AS military_hour,
+       ['Late Night', 'Early Morning', 'Morning', 'Afternoon', 'Evening', 'Night'][f.ktime // 4 + 1]
+         AS time_period_abbrev
+FROM facts f
+"""

@@ -51,3 +51,60 @@ def fact_calendar_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
     d = Derived(spark, root)
     return reports.fact_calendar_enrichment(d.facts(), date_dimension(spark), time_dimension(spark))
+
+
+def approx_route_temperature_median(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median temperature per route name over all facts, exact fact count."""
+    from fjordcast.operators.approx import approx_route_temperature_median as median
+
+    d = Derived(spark, root)
+    return median(d.facts(), d.route_stop, d.route_dim)
+
+
+def stops_without_readings(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
+    """Why a stop got no temperature on a day: no key, no station, station not listed, or no reading."""
+    from pyspark.sql import functions as F
+
+    from fjordcast.operators.observations import enabled_station_ids
+
+    d = Derived(spark, root)
+    got = d.facts(day, day).select("bkey", F.col("weatherskey").alias("sourceid")).distinct().withColumn("_has", F.lit(1))
+    listed = enabled_station_ids(d.landed.report_stations).select(F.col("station_id").alias("sourceid"), F.lit(1).alias("_listed"))
+    rows = d.nearest.join(got, ["bkey", "sourceid"], "left").join(listed, "sourceid", "left")
+    reason = (
+        F.when(F.col("bkey").isNull(), "no_key")
+        .when(F.col("sourceid").isNull(), "no_station")
+        .when(F.col("_listed").isNull(), "not_listed")
+        .otherwise("no_reading")
+    )
+    return rows.where(F.col("_has").isNull()).select("stop_id", reason.alias("reason"))
+
+
+def daily_load_summary(spark: SparkSession, root: str, first_day: int = PERIOD_START,
+                       last_day: int = LAST_LOAD_DAY) -> DataFrame:
+    """Per day of the backfill: readings and stations staged, facts and stops written, rejects."""
+    from pyspark.sql import functions as F
+
+    from fjordcast.operators.observations import allow_listed, rejected_responses
+    from fjordcast.plans.warehouse import day_keys, next_day
+
+    d = Derived(spark, root)
+    days = spark.createDataFrame([(x,) for x in day_keys(first_day, last_day)], "datek int")
+    staged = allow_listed(d.readings(first_day, next_day(last_day)), d.landed.report_stations)
+    read = staged.groupBy("datek").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("sourceid").alias("stations")
+    )
+    facts = d.facts(first_day, last_day).groupBy(F.col("kdate").alias("datek")).agg(
+        F.count(F.lit(1)).alias("facts"), F.count_distinct("bkey").alias("stops")
+    )
+    rejects = (
+        rejected_responses(d.landed.obs_responses)
+        .join(d.landed.obs_responses.select("response_id", "referencetime"), "response_id")
+        .select(F.replace(F.substring("referencetime", 1, 10), F.lit("-"), F.lit("")).try_cast("int").alias("datek"))
+        .groupBy("datek")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    out = days.join(read, "datek", "left").join(facts, "datek", "left").join(rejects, "datek", "left")
+    return out.select(
+        "datek", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["readings", "stations", "facts", "stops", "rejected"]]
+    )

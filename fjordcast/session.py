@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,14 +25,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) because several later steps read it.
+
+    A lost executor's blocks are recomputed from the lineage, so results stay whole.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and continue from the stored copy.
 
-    Used where a result feeds several later steps or an iteration, so that lost executors
-    recompute nothing before the cut and later steps do not re-run the lineage.
+    Used where an iteration would otherwise grow its lineage without bound. The rows are
+    cached first, so the checkpoint writes them without computing them a second time.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = reuse(df)
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
