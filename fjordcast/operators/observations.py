@@ -99,10 +99,10 @@ def good_observations(
 def first_in_payload_order(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the ``values`` of the row that comes first in (response, item, observation) order.
 
-    ``min_by`` is computed map-side before the shuffle, so a hot key is pre-aggregated.
+    The minimum of one struct led by the payload position is computed map-side before the
+    shuffle, so a hot key is pre-aggregated and only one row per key and task moves.
     """
-    order = F.struct(*PAYLOAD_ORDER)
-    picked = F.min_by(F.struct(*values), order).alias("_first")
+    picked = F.min(F.struct(*PAYLOAD_ORDER, *values)).alias("_first")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_first").getField(v).alias(v) for v in values])
 
 

@@ -35,6 +35,7 @@ def grid_knn(
     bound: Callable[[Column], Column],
     tolerance: float = 0.0,
     growth: float = 4.0,
+    finish_pairs: int = 2_000_000,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every point: (pid, rank, cid, dist).
 
@@ -44,6 +45,10 @@ def grid_knn(
     candidate outside the searched block. With ``tolerance`` t > 0 a point settles once its
     best candidate is within (1 + t) of that bound, so the choice is at most (1 + t) times
     the true minimum. Ties rank by ``cid``. Points without any candidate give no rows.
+
+    The first cell holds about one candidate where candidates are as dense as their middle
+    90% (a few far-off points do not widen it). Once the unsettled points times the
+    candidates is at most ``finish_pairs``, they are settled in one exact last level.
     """
     pcols = [f"p{j}" for j in range(dims)]
     qcols = [f"q{j}" for j in range(dims)]
@@ -53,7 +58,10 @@ def grid_knn(
     stats = both.agg(
         *[F.min(f"x{j}").alias(f"lo{j}") for j in range(dims)],
         *[F.max(f"x{j}").alias(f"hi{j}") for j in range(dims)],
+        *[F.percentile_approx(F.when(F.col("_c") == 1, F.col(f"x{j}")), [0.05, 0.95]).alias(f"q{j}")
+          for j in range(dims)],
         F.sum("_c").alias("n_cand"),
+        F.count(F.lit(1)).alias("n_all"),
     ).first()
     n_cand = int(stats["n_cand"] or 0)
     empty = points.sparkSession.createDataFrame([], "pid string, rank int, cid string, dist double")
@@ -61,7 +69,12 @@ def grid_knn(
         return empty
     lo = [float(stats[f"lo{j}"]) for j in range(dims)]
     span = max(float(stats[f"hi{j}"]) - lo[j] for j in range(dims)) or 1.0
-    cell = span / max(1.0, n_cand ** (1.0 / dims)) / 2.0
+    n_pending = int(stats["n_all"]) - n_cand
+    core = [max(float(stats[f"q{j}"][1]) - float(stats[f"q{j}"][0]), span * 1e-6) for j in range(dims)]
+    volume = 1.0
+    for extent in core:
+        volume *= extent
+    cell = min(span, (volume / max(1.0, 0.9 * n_cand)) ** (1.0 / dims))
     offsets = F.array(
         *[
             F.struct(*[F.lit(o).alias(f"o{j}") for j, o in enumerate(off)])
@@ -72,7 +85,9 @@ def grid_knn(
     pending = points
     settled: list[DataFrame] = []
     while True:
-        final = cell >= span
+        final = cell >= span or n_pending * n_cand <= finish_pairs
+        if final:
+            cell = span * 1.001
         c = F.lit(cell)
         located = pending.withColumns({f"g{j}": F.floor((F.col(p) - F.lit(lo[j])) / c) for j, p in enumerate(pcols)})
         frac = [(F.col(p) - F.lit(lo[j])) - F.col(f"g{j}") * c for j, p in enumerate(pcols)]
@@ -103,7 +118,8 @@ def grid_knn(
         settled.append(level.where("_ok").select("pid", "rank", "cid", "dist"))
         done = level.where("_ok").select("pid").distinct()
         pending = reuse(pending.join(done, "pid", "left_anti"))
-        if pending.count() == 0:
+        n_pending = pending.count()
+        if n_pending == 0:
             break
         cell *= growth
     out = settled[0]

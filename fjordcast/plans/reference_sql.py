@@ -414,3 +414,23 @@ SELECT f.skey, f.bkey, f.weatherskey, f.temperatur, strptime(CAST(f.kdate AS VAR
          AS time_period_abbrev
 FROM facts f
 """
+
+# Response documents hold each landed item once, so repeated item rows count once.
+OBSERVATION_DOCUMENTS_SQL = """
+WITH items AS (SELECT DISTINCT ON (response_id, item_pos) * FROM obs_items),
+flat AS (
+  SELECT response_id, item_pos, sourceId, referenceTime,
+         generate_subscripts(observations, 1) - 1 AS obs_pos, unnest(observations) AS o
+  FROM items
+)
+SELECT response_id, item_pos, obs_pos, sourceId, referenceTime, o.elementId AS elementId, o.value AS value,
+       o.unit AS unit, o.level.value AS level_value, o.timeResolution AS timeResolution, o.qualityCode AS qualityCode
+FROM flat
+"""
+
+FEED_ROW_COUNTS_SQL = """
+SELECT 'stops' AS table_name, count(*) AS row_count FROM feed_stops
+UNION ALL SELECT 'routes', count(*) FROM feed_routes
+UNION ALL SELECT 'trips', count(*) FROM feed_trips
+UNION ALL SELECT 'stop_times', count(*) FROM feed_stop_times
+"""

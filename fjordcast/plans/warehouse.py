@@ -173,6 +173,12 @@ class Warehouse:
                                                        if c not in declared]
 
     def table(self, table: str) -> DataFrame:
+        """The stored table in declared column order, listing its files afresh.
+
+        Streams write from their own micro-batch sessions, so a cached file listing could
+        miss their files; refreshing first keeps every read current.
+        """
+        self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table)).select(*self.columns(table))
 
     def row_counts(self, tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
@@ -230,6 +236,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({column} {data_type})")
         return True
 
+    def add_measure_column(self) -> bool:
+        """Give a fact table stored without its measure the ``temperatur`` double column."""
+        return self.add_column("fact_temperature", "temperatur", "double")
+
     def describe(self, table: str) -> DataFrame:
         """(ordinal, column_name, data_type) of the table in declared column order."""
         schema = self.table(table).schema
@@ -386,17 +396,22 @@ class Warehouse:
         done = self.loaded_days()
         pending = [d for d in day_keys(first, last) if d not in done]
         if pending:
-            self.write("stg_reading", self.staged_readings(inputs, pending[0], next_day(pending[-1])))
+            staged = reuse(self.staged_readings(inputs, pending[0], next_day(pending[-1])))
             pairs = ranked_pairs(self.table("bridge_stop_station"))
-            staged = self.table("stg_reading").where(F.col("datek").isin(pending))
-            facts = self._checked_facts(fact_rows(staged, pairs))
+            facts = self._checked_facts(fact_rows(staged.where(F.col("datek").isin(pending)), pairs))
             groups = [pending[i:i + days_per_write] for i in range(0, len(pending), days_per_write)]
+            written: list[int] = []
             for n, group in enumerate(groups):
                 if stop_after is not None and n >= stop_after:
                     break
                 self.write_partitions("fact_temperature", facts.where(F.col("kdate").isin(group)))
                 self._log_days(group)
+                written = group
+            if written:
+                # Staging ends as a day-by-day run leaves it: holding the last loaded day.
+                self.write("stg_reading", staged.where(F.col("datek") == written[-1]))
             facts.unpersist()
+            staged.unpersist()
         return self.table("fact_temperature")
 
     def merge_facts(self, incoming: DataFrame) -> DataFrame:
