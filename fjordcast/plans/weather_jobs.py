@@ -71,3 +71,12 @@ def station_latest_reading(spark: SparkSession, root: str) -> DataFrame:
     """Per station, its latest reading and when its data last landed."""
     d = Derived(spark, root)
     return quality.station_latest_reading(d.readings(), d.landed.obs_items, d.landed.obs_responses)
+
+
+def temperature_gap_model(spark: SparkSession, root: str, first_day: int = PERIOD_START,
+                          last_day: int = 20250330) -> DataFrame:
+    """Model temperatures for the station-hours of the period that have no good reading."""
+    from fjordcast.operators.gap_model import fill_gaps
+
+    d = Derived(spark, root)
+    return fill_gaps(d.readings(), d.station_dim, day_keys(first_day, last_day))
