@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fjordcast.session import materialize, reuse
 
-CUT_EVERY = 4
+CUT_EVERY = 2
 
 
 def _keep(df: DataFrame, round_no: int) -> DataFrame:
@@ -49,26 +49,26 @@ def rides_from(route_stop: DataFrame, origins: DataFrame, max_rounds: int = 1000
     """Fewest rides from any origin bkey to each reachable bkey (breadth-first, one level per round).
 
     One ride goes from any bkey of a routekey to any other bkey of it. Routes already ridden
-    are not expanded again, so each bridge pair is used once over the whole search.
+    are not expanded again, so each bridge pair is used once over the whole search. The
+    visited stops and ridden routes are stored every round, so each round's plan refers
+    only to stored tables and the previous frontier.
     """
     edges = reuse(route_stop.select("bkey", "routekey").distinct())
     frontier = reuse(origins.select("bkey").where(F.col("bkey").isNotNull()).distinct())
-    visited = frontier.withColumn("rides", F.lit(0))
-    ridden = edges.select("routekey").limit(0)
+    visited = materialize(frontier.withColumn("rides", F.lit(0)))
+    ridden = materialize(edges.select("routekey").limit(0))
     for r in range(1, max_rounds + 1):
-        routes = (
+        routes = reuse(
             edges.join(frontier, "bkey", "left_semi").select("routekey").distinct().join(ridden, "routekey", "left_anti")
         )
-        routes = reuse(routes)
-        reached = _keep(
+        reached = reuse(
             edges.join(routes, "routekey", "left_semi").select("bkey").distinct().join(
                 visited.select("bkey"), "bkey", "left_anti"
-            ),
-            r,
+            )
         )
         if reached.count() == 0:
             break
-        visited = _keep(visited.unionByName(reached.withColumn("rides", F.lit(r))), r)
-        ridden = _keep(ridden.unionByName(routes), r)
+        visited = materialize(visited.unionByName(reached.withColumn("rides", F.lit(r))))
+        ridden = materialize(ridden.unionByName(routes))
         frontier = reached
     return visited.select("bkey", F.col("rides").cast("int").alias("rides"))
