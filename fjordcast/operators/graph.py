@@ -50,8 +50,8 @@ def rides_from(route_stop: DataFrame, origins: DataFrame, max_rounds: int = 1000
 
     One ride goes from any bkey of a routekey to any other bkey of it. Routes already ridden
     are not expanded again, so each bridge pair is used once over the whole search. The
-    visited stops and ridden routes are stored every round, so each round's plan refers
-    only to stored tables and the previous frontier.
+    frontier, visited stops and ridden routes are stored every round, so each round's plan
+    refers only to stored tables and stays the same size.
     """
     edges = reuse(route_stop.select("bkey", "routekey").distinct())
     frontier = reuse(origins.select("bkey").where(F.col("bkey").isNotNull()).distinct())
@@ -61,7 +61,7 @@ def rides_from(route_stop: DataFrame, origins: DataFrame, max_rounds: int = 1000
         routes = reuse(
             edges.join(frontier, "bkey", "left_semi").select("routekey").distinct().join(ridden, "routekey", "left_anti")
         )
-        reached = reuse(
+        reached = materialize(
             edges.join(routes, "routekey", "left_semi").select("bkey").distinct().join(
                 visited.select("bkey"), "bkey", "left_anti"
             )
