@@ -32,13 +32,20 @@ def check_unique(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 
 def check_references(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-null child values missing from the parent column, with their row counts."""
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    """Distinct non-null child values missing from the parent column, with their row counts.
+
+    The child is reduced to its distinct values (map-side, before the shuffle) first, so only
+    one row per value reaches the anti join, however large the child table is.
+    """
+    values = (
+        child.select(F.col(column).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_v")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
     keys = parent.select(F.col(parent_column).alias("_v"))
     return (
         values.join(keys, "_v", "left_anti")
-        .groupBy("_v")
-        .agg(F.count(F.lit(1)).alias("row_count"))
         .select(
             F.lit(child_table).alias("child_table"),
             F.lit(column).alias("child_column"),

@@ -79,13 +79,20 @@ def route_stop_temperatures(facts: DataFrame, stop_dim: DataFrame, route_stop: D
 
 
 def route_daily_max(facts: DataFrame, route_stop: DataFrame, route_dim: DataFrame) -> DataFrame:
-    """Per route name and day, the highest temperature and how many distinct facts lie on it."""
+    """Per route name and day, the highest temperature and how many distinct facts lie on it.
+
+    Facts are first reduced to one row per (bkey, day) with their maximum and count, so the
+    fan-out to route names multiplies stop-days, not hourly facts. A stop is on each name at
+    most once, so summing the per-stop counts counts every fact once per name.
+    """
     on_route = route_names_of_stops(route_stop, route_dim)
+    per_stop_day = facts.groupBy("bkey", "kdate").agg(
+        F.max("temperatur").alias("t"), F.count(F.lit(1)).alias("n")
+    )
     return (
-        facts.select("bkey", "kdate", "temperatur")
-        .join(on_route, "bkey")
+        per_stop_day.join(on_route, "bkey")
         .groupBy(N, "kdate")
-        .agg(F.max("temperatur").alias("max_temperature"), F.count(F.lit(1)).alias("fact_count"))
+        .agg(F.max("t").alias("max_temperature"), F.sum("n").cast("bigint").alias("fact_count"))
     )
 
 

@@ -334,11 +334,17 @@ class Warehouse:
     def _checked_facts(self, facts: DataFrame, cut: bool = False) -> DataFrame:
         """Keep ``facts`` for the write and refuse them if they break a key or a reference.
 
-        All checks run as one job; ``cut`` stores the rows first when they were computed
-        from the table about to be overwritten.
+        The rows are stored (``cut``, when they were computed from the table about to be
+        overwritten) or cached and counted first, so the checks read them instead of each
+        computing them again. All checks then run as one query that returns the number of
+        violations and the first one, never an unbounded list.
         """
         facts = facts.select(*FACT_COLUMNS)
-        facts = materialize(facts) if cut else reuse(facts)
+        if cut:
+            facts = materialize(facts)
+        else:
+            facts = reuse(facts)
+            facts.count()
         found = (
             checks.check_unique(facts, "fact_temperature", ["skey"])
             .unionByName(checks.check_unique(facts, "fact_temperature", ["bkey", "weatherskey", "ktime", "kdate"]))
@@ -348,11 +354,11 @@ class Warehouse:
                     F.concat_ws(" ", "child_table", "child_column", "value").alias("v")
                 )
             )
-            .limit(5)
-            .collect()
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("first"))
+            .collect()[0]
         )
-        if found:
-            raise LoadRejected(f"facts break keys or references: {[r.v for r in found]}")
+        if found["n"]:
+            raise LoadRejected(f"facts break keys or references: {found['n']} violations, first {found['first']}")
         return facts
 
     def _load_staged(self, staged: DataFrame, pairs: DataFrame, days: list[int]) -> None:
