@@ -45,3 +45,21 @@ def fact_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("datek").alias("kdate"),
         F.col("value").alias("temperatur"),
     )
+
+
+def fact_measures(readings: DataFrame, stop_station: DataFrame) -> DataFrame:
+    """The fact rows without their surrogate key, for reports that never read it.
+
+    The rows equal ``fact_rows`` minus ``skey``, but need no ranking of the bridge pairs,
+    which costs a range partitioning and a round trip to the driver.
+    """
+    joined = readings.select("sourceid", "datek", "timek", "value").join(
+        stop_station.select("bkey", "sourceid"), "sourceid"
+    )
+    return joined.select(
+        "bkey",
+        F.col("sourceid").alias("weatherskey"),
+        F.col("timek").alias("ktime"),
+        F.col("datek").alias("kdate"),
+        F.col("value").alias("temperatur"),
+    )

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fjordcast.operators import observations as obs
-from fjordcast.operators.facts import fact_rows, ranked_pairs
+from fjordcast.operators.facts import fact_measures, fact_rows, ranked_pairs
 from fjordcast.operators.spatial import nearest_station, stop_station_bridge
 from fjordcast.operators.stations import station_dimension
 from fjordcast.operators.transit import route_dimension, route_stop_bridge, stop_dimension
@@ -70,3 +70,7 @@ class Derived:
     def facts(self, first_day: int = PERIOD_START, last_day: int = LAST_LOAD_DAY) -> DataFrame:
         """The fact rows a load of every day from ``first_day`` to ``last_day`` writes."""
         return fact_rows(self.staged_readings(first_day, last_day + 1), self.pairs)
+
+    def fact_values(self, first_day: int = PERIOD_START, last_day: int = LAST_LOAD_DAY) -> DataFrame:
+        """The same fact rows without ``skey``: what the reports read."""
+        return fact_measures(self.staged_readings(first_day, last_day + 1), self.stop_station)

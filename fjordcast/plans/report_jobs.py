@@ -11,38 +11,38 @@ from fjordcast.plans.derived import LAST_LOAD_DAY, PERIOD_START, REPORT_DAY, Der
 def route_max_temperature(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """Per route name, the day's highest temperature and a stop where it was measured on any day."""
     d = Derived(spark, root)
-    return reports.route_max_temperature(d.facts(), d.stop_dim, d.route_stop, d.route_dim, day, "history")
+    return reports.route_max_temperature(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day, "history")
 
 
 def route_max_temperature_day_scope(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """As the route report, but the named stop must have measured the maximum on that day."""
     d = Derived(spark, root)
-    return reports.route_max_temperature(d.facts(), d.stop_dim, d.route_stop, d.route_dim, day, "day")
+    return reports.route_max_temperature(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day, "day")
 
 
 def route_max_temperature_all_days(spark: SparkSession, root: str, first_day: int = PERIOD_START,
                                    last_day: int = LAST_LOAD_DAY) -> DataFrame:
     """The route report for every day of the period in one pass."""
     d = Derived(spark, root)
-    return reports.route_max_temperature_all_days(d.facts(), d.stop_dim, d.route_stop, d.route_dim, first_day,
+    return reports.route_max_temperature_all_days(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, first_day,
                                                   last_day)
 
 
 def route_stop_temperatures(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """Every temperature of the day with each route and stop it belongs to."""
     d = Derived(spark, root)
-    return reports.route_stop_temperatures(d.facts(), d.stop_dim, d.route_stop, d.route_dim, day)
+    return reports.route_stop_temperatures(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day)
 
 
 def route_daily_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest temperature per route name and day over the whole fact history."""
     d = Derived(spark, root)
-    return reports.route_daily_max(d.facts(), d.route_stop, d.route_dim)
+    return reports.route_daily_max(d.fact_values(), d.route_stop, d.route_dim)
 
 
 def stop_daily_max_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Highest temperature per stop key and day, with the first hour it occurred."""
-    return reports.stop_daily_max_temperature(Derived(spark, root).facts())
+    return reports.stop_daily_max_temperature(Derived(spark, root).fact_values())
 
 
 def fact_calendar_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def approx_route_temperature_median(spark: SparkSession, root: str) -> DataFrame
     from fjordcast.operators.approx import approx_route_temperature_median as median
 
     d = Derived(spark, root)
-    return median(d.facts(), d.route_stop, d.route_dim)
+    return median(d.fact_values(), d.route_stop, d.route_dim)
 
 
 def stops_without_readings(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
@@ -68,7 +68,7 @@ def stops_without_readings(spark: SparkSession, root: str, day: int = REPORT_DAY
     from fjordcast.operators.observations import enabled_station_ids
 
     d = Derived(spark, root)
-    got = d.facts(day, day).select("bkey", F.col("weatherskey").alias("sourceid")).distinct().withColumn("_has", F.lit(1))
+    got = d.fact_values(day, day).select("bkey", F.col("weatherskey").alias("sourceid")).distinct().withColumn("_has", F.lit(1))
     listed = enabled_station_ids(d.landed.report_stations).select(F.col("station_id").alias("sourceid"), F.lit(1).alias("_listed"))
     rows = d.nearest.join(got, ["bkey", "sourceid"], "left").join(listed, "sourceid", "left")
     reason = (
@@ -94,7 +94,7 @@ def daily_load_summary(spark: SparkSession, root: str, first_day: int = PERIOD_S
     read = staged.groupBy("datek").agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("sourceid").alias("stations")
     )
-    facts = d.facts(first_day, last_day).groupBy(F.col("kdate").alias("datek")).agg(
+    facts = d.fact_values(first_day, last_day).groupBy(F.col("kdate").alias("datek")).agg(
         F.count(F.lit(1)).alias("facts"), F.count_distinct("bkey").alias("stops")
     )
     rejects = (

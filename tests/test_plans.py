@@ -40,3 +40,14 @@ def test_fact_day_filter_prunes_partitions(spark, data_dir, scratch):
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(kdate" in plan and "(kdate#" in plan and "= 20250315)" in plan
     assert {r.kdate for r in day.select("kdate").distinct().collect()} == {20250315}
+
+
+def test_report_facts_equal_keyed_facts_without_key(spark, data_dir):
+    from conftest import normalize
+    from fjordcast.plans.derived import Derived
+
+    d = Derived(spark, sf_path(data_dir, "sf0.01"))
+    keyed = d.facts().drop("skey")
+    values = d.fact_values()
+    assert values.columns == keyed.columns
+    assert normalize(values.collect()) == normalize(keyed.collect())
