@@ -96,6 +96,25 @@ def route_daily_max(facts: DataFrame, route_stop: DataFrame, route_dim: DataFram
     )
 
 
+def route_temperature_spread(facts: DataFrame, route_stop: DataFrame, route_dim: DataFrame) -> DataFrame:
+    """Per route name and day, how far apart its coldest and warmest stop were.
+
+    Each stop with facts that day is represented by its daily maximum; ``spread`` is the
+    warmest minus the coldest of those maxima over the stops on the name. A wide spread marks
+    a route whose stops draw temperatures from stations in different weather. Facts are
+    reduced per (stop, day) before the fan-out to route names.
+    """
+    on_route = route_names_of_stops(route_stop, route_dim)
+    per_stop_day = facts.groupBy("bkey", "kdate").agg(F.max("temperatur").alias("t"))
+    return (
+        per_stop_day.join(on_route, "bkey")
+        .groupBy(N, "kdate")
+        .agg(F.count(F.lit(1)).alias("stops"), F.min("t").alias("coldest_stop_max"),
+             F.max("t").alias("warmest_stop_max"))
+        .withColumn("spread", F.col("warmest_stop_max") - F.col("coldest_stop_max"))
+    )
+
+
 def stop_daily_max_temperature(facts: DataFrame) -> DataFrame:
     """Per bkey and day, the highest temperature and the first hour it was reached."""
     best = facts.groupBy("bkey", "kdate").agg(F.max(F.struct("temperatur", (-F.col("ktime")).alias("neg"))).alias("m"))

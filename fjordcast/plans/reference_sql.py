@@ -364,6 +364,13 @@ SELECT o.route_long_name, f.kdate, max(f.temperatur) AS max_temperature, count(*
 FROM facts f JOIN on_route o ON f.bkey = o.bkey GROUP BY 1, 2
 """
 
+ROUTE_TEMPERATURE_SPREAD_SQL = ROUTE_STAR_CTES + """,
+stop_day AS (SELECT bkey, kdate, max(temperatur) AS t FROM facts GROUP BY bkey, kdate)
+SELECT o.route_long_name, d.kdate, count(*) AS stops, min(d.t) AS coldest_stop_max,
+       max(d.t) AS warmest_stop_max, max(d.t) - min(d.t) AS spread
+FROM stop_day d JOIN on_route o ON d.bkey = o.bkey GROUP BY 1, 2
+"""
+
 STOP_DAILY_MAX_TEMPERATURE_SQL = BASE_CTES + """
 SELECT bkey, kdate, max(temperatur) AS max_temperature,
        arg_min(ktime, (-temperatur, ktime)) AS first_hour

@@ -40,6 +40,12 @@ def route_daily_max(spark: SparkSession, root: str) -> DataFrame:
     return reports.route_daily_max(d.fact_values(), d.route_stop, d.route_dim)
 
 
+def route_temperature_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per route name and day, the gap between its coldest and warmest stop's daily maximum."""
+    d = Derived(spark, root)
+    return reports.route_temperature_spread(d.fact_values(), d.route_stop, d.route_dim)
+
+
 def stop_daily_max_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Highest temperature per stop key and day, with the first hour it occurred."""
     return reports.stop_daily_max_temperature(Derived(spark, root).fact_values())

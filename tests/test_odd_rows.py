@@ -15,6 +15,7 @@ KEYED = [
     (feed_jobs.stop_station_bridge, ["bkey", "sourceid"]),
     (report_jobs.route_max_temperature, ["route_long_name"]),
     (report_jobs.route_daily_max, ["route_long_name", "kdate"]),
+    (report_jobs.route_temperature_spread, ["route_long_name", "kdate"]),
     (weather_jobs.sensor_disagreement, ["sourceid", "datek", "timek"]),
     (weather_jobs.late_reading_corrections, ["sourceid", "datek", "timek"]),
     (feed_jobs.route_network_components, ["routekey"]),

@@ -43,6 +43,7 @@ CASES = [
     ("route_max_temperature_all_days", report_jobs.route_max_temperature_all_days,
      sql.ROUTE_MAX_TEMPERATURE_ALL_DAYS_SQL),
     ("route_daily_max", report_jobs.route_daily_max, sql.ROUTE_DAILY_MAX_SQL),
+    ("route_temperature_spread", report_jobs.route_temperature_spread, sql.ROUTE_TEMPERATURE_SPREAD_SQL),
     ("stop_daily_max_temperature", report_jobs.stop_daily_max_temperature, sql.STOP_DAILY_MAX_TEMPERATURE_SQL),
     ("route_stop_temperatures", report_jobs.route_stop_temperatures, sql.ROUTE_STOP_TEMPERATURES_SQL),
     ("stops_without_readings", report_jobs.stops_without_readings, sql.STOPS_WITHOUT_READINGS_SQL),
