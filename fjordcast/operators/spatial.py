@@ -233,3 +233,34 @@ def stop_station_bridge(nearest: DataFrame) -> DataFrame:
     )
 
 
+# Upper edges in kilometres of the distance bands; the last band is open-ended.
+DISTANCE_BAND_EDGES_KM = [5.0, 10.0, 25.0, 50.0, 100.0]
+
+
+def distance_band(km: Column, edges: list[float] = DISTANCE_BAND_EDGES_KM) -> Column:
+    """Text label of the band ``km`` falls in ("0-5", "5-10", ..., "100+"), "none" when null."""
+    label = F.when(km.isNull(), F.lit("none"))
+    low = 0.0
+    for edge in edges:
+        label = label.when(km < F.lit(edge), F.lit(f"{low:g}-{edge:g}"))
+        low = edge
+    return label.otherwise(F.lit(f"{low:g}+"))
+
+
+def station_distance_bands(nearest: DataFrame, stops: DataFrame, station_dim: DataFrame,
+                           edges: list[float] = DISTANCE_BAND_EDGES_KM) -> DataFrame:
+    """Per stop, the great-circle distance to its chosen station and the band it falls in.
+
+    ``nearest`` holds one row per stop (stop_id, bkey, sourceid); stops without a station
+    keep a null distance and the band "none". Coordinates come from one join with the stops
+    and one with the stations, both on their unique ids.
+    """
+    located = nearest.select("stop_id", "bkey", "sourceid").join(
+        stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id", "left"
+    ).join(
+        station_dim.select(F.col("weatherskey").alias("sourceid"), "latitude", "longitude"), "sourceid", "left"
+    )
+    km = haversine_km(F.col("stop_lat"), F.col("stop_lon"), F.col("latitude"), F.col("longitude"))
+    return located.select("stop_id", "bkey", "sourceid", km.alias("distance_km")).withColumn(
+        "band", distance_band(F.col("distance_km"), edges)
+    )

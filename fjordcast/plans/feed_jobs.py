@@ -80,6 +80,16 @@ def nearest_reporting_station(spark: SparkSession, root: str) -> DataFrame:
     return spatial.nearest_station(d.landed.feed_stops, listed)
 
 
+def stop_station_distance_bands(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stop's nearest reporting station is, in kilometres and distance bands.
+
+    Shows where a stop's temperatures are borrowed from a station far away.
+    """
+    d = Derived(spark, root)
+    nearest = nearest_reporting_station(spark, root)
+    return spatial.station_distance_bands(nearest, d.landed.feed_stops, d.station_dim)
+
+
 def route_call_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per bridge pair, the scheduled calls and distinct trips behind it."""
     ld = Landed(spark, root)

@@ -441,3 +441,33 @@ UNION ALL SELECT 'routes', count(*) FROM feed_routes
 UNION ALL SELECT 'trips', count(*) FROM feed_trips
 UNION ALL SELECT 'stop_times', count(*) FROM feed_stop_times
 """
+
+STOP_STATION_DISTANCE_BANDS_SQL = BASE_CTES + """,
+listed AS (
+  SELECT * FROM candidates WHERE weatherskey IN (SELECT station_id FROM report_stations WHERE enabled)
+),
+lp AS (
+  SELECT s.stop_id, c.weatherskey AS sourceid,
+         (s.latitude - c.latitude) * (s.latitude - c.latitude)
+           + (s.longitude - c.longitude) * (s.longitude - c.longitude) AS distance
+  FROM stop_dim s JOIN listed c ON true WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+),
+nr AS (
+  SELECT s.stop_id, s.bkey, s.latitude, s.longitude, p.sourceid FROM stop_dim s LEFT JOIN (
+    SELECT *, row_number() OVER (PARTITION BY stop_id ORDER BY distance, sourceid) AS rn FROM lp
+  ) p ON s.stop_id = p.stop_id AND p.rn = 1
+),
+km AS (
+  SELECT nr.stop_id, nr.bkey, nr.sourceid,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(st.latitude) - radians(nr.latitude)) / 2), 2)
+           + cos(radians(nr.latitude)) * cos(radians(st.latitude))
+             * pow(sin((radians(st.longitude) - radians(nr.longitude)) / 2), 2)))) AS distance_km
+  FROM nr LEFT JOIN station_dim st ON st.weatherskey = nr.sourceid
+)
+SELECT stop_id, bkey, sourceid, distance_km,
+       CASE WHEN distance_km IS NULL THEN 'none' WHEN distance_km < 5 THEN '0-5'
+            WHEN distance_km < 10 THEN '5-10' WHEN distance_km < 25 THEN '10-25'
+            WHEN distance_km < 50 THEN '25-50' WHEN distance_km < 100 THEN '50-100' ELSE '100+' END AS band
+FROM km
+"""

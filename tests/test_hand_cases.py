@@ -178,3 +178,9 @@ def test_planted_key_and_reference_violations(spark):
     assert dup == [("t", "k,r", "a|1", 2)]
     dangling = [tuple(r) for r in checks.check_references(child, "t", "r", parent, "r").collect()]
     assert dangling == [("t", "r", "3", 1)]
+
+
+def test_distance_bands_at_edges(spark):
+    df = spark.createDataFrame([(0.0,), (4.999,), (5.0,), (99.9,), (100.0,), (1500.0,), (None,)], "km double")
+    got = [r.band for r in df.select(spatial.distance_band(F.col("km")).alias("band")).collect()]
+    assert got == ["0-5", "0-5", "5-10", "50-100", "100+", "100+", "none"]

@@ -36,6 +36,7 @@ CASES = [
     ("stop_station_bridge", feed_jobs.stop_station_bridge, sql.STOP_STATION_BRIDGE_SQL),
     ("k_nearest_stations", feed_jobs.k_nearest_stations, sql.K_NEAREST_STATIONS_SQL),
     ("nearest_reporting_station", feed_jobs.nearest_reporting_station, sql.NEAREST_REPORTING_STATION_SQL),
+    ("stop_station_distance_bands", feed_jobs.stop_station_distance_bands, sql.STOP_STATION_DISTANCE_BANDS_SQL),
     ("nearest_station_geodesic", feed_jobs.nearest_station_geodesic, sql.NEAREST_STATION_GEODESIC_SQL),
     ("route_max_temperature", report_jobs.route_max_temperature, sql.ROUTE_MAX_TEMPERATURE_SQL),
     ("route_max_temperature_day_scope", report_jobs.route_max_temperature_day_scope,
