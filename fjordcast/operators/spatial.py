@@ -36,6 +36,7 @@ def grid_knn(
     tolerance: float = 0.0,
     growth: float = 4.0,
     finish_pairs: int = 2_000_000,
+    broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every point: (pid, rank, cid, dist).
 
@@ -49,6 +50,11 @@ def grid_knn(
     The first cell holds about one candidate where candidates are as dense as their middle
     90% (a few far-off points do not widen it). Once the unsettled points times the
     candidates is at most ``finish_pairs``, they are settled in one exact last level.
+
+    When the counted candidates are at most ``broadcast_rows`` they are broadcast, so the
+    probes are never shuffled and a wide cell (on the last level a single one) cannot gather
+    its points into one task. Larger candidate sets take a shuffle join, where adaptive
+    execution splits a skewed cell.
     """
     pcols = [f"p{j}" for j in range(dims)]
     qcols = [f"q{j}" for j in range(dims)]
@@ -96,6 +102,8 @@ def grid_knn(
             *point_cols, "_bound", *[f"g{j}" for j in range(dims)], F.explode(offsets).alias("_o")
         ).select(*point_cols, "_bound", *[(F.col(f"g{j}") + F.col(f"_o.o{j}")).alias(f"n{j}") for j in range(dims)])
         keyed = candidates.withColumns({f"n{j}": F.floor((F.col(q) - F.lit(lo[j])) / c) for j, q in enumerate(qcols)})
+        if n_cand <= broadcast_rows:
+            keyed = F.broadcast(keyed)
         pairs = probes.join(keyed, [f"n{j}" for j in range(dims)]).select(
             "pid", "cid", "_bound", distance().alias("dist")
         )
