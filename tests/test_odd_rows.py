@@ -11,6 +11,7 @@ from fjordcast.plans import feed_jobs, report_jobs, weather_jobs
 KEYED = [
     (weather_jobs.hourly_station_readings, ["sourceid", "datek", "timek"]),
     (feed_jobs.nearest_station, ["stop_id"]),
+    (feed_jobs.stop_station_distance_bands, ["stop_id"]),
     (feed_jobs.route_stop_bridge, ["bkey", "routekey"]),
     (feed_jobs.stop_station_bridge, ["bkey", "sourceid"]),
     (report_jobs.route_max_temperature, ["route_long_name"]),
