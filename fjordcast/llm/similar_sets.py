@@ -138,11 +138,11 @@ def spread_keys(batches: Iterator[pa.RecordBatch], blocks: int, n: int, percent:
         block = (((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
         order = np.lexsort((owner, block))
         keys, owner, bounds = keys[order], owner[order], np.searchsorted(block[order], np.arange(blocks + 1))
-        rows = [
-            (b, docs.tobytes(), np.bincount(owner[x:y], minlength=len(docs)).astype("<u4").tobytes(), keys[x:y].tobytes())
-            for b, (x, y) in enumerate(zip(bounds.tolist(), bounds[1:].tolist()))
-            if y > x
-        ]
+        rows = []
+        for b in np.flatnonzero(np.diff(bounds)).tolist():
+            x, y = bounds[b], bounds[b + 1]
+            senders, counts = np.unique(owner[x:y], return_counts=True)
+            rows.append((b, docs[senders].tobytes(), counts.astype("<u4").tobytes(), keys[x:y].tobytes()))
         if rows:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "docs", "counts", "keys"])
@@ -189,6 +189,11 @@ def segments(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         )
 
 
+def count_type(sizes: np.ndarray) -> str:
+    """The smallest integers that hold any overlap of sets of these sizes."""
+    return "<u2" if sizes.max() < 1 << 16 else "<u4"
+
+
 def partial_overlaps(group: pa.Table) -> pa.Table:
     """Overlaps of all documents of two blocks within one fragment, as a matrix of counts."""
     group = group.sort_by([("side", "ascending"), ("doc_key", "ascending")])
@@ -199,16 +204,19 @@ def partial_overlaps(group: pa.Table) -> pa.Table:
     column, owner = (np.cumsum(common) - 1)[column[common[column]]], owner[common[column]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    overlap = np.zeros((len(grams), len(grams)), dtype=np.float32)
+    side = group.column("side").to_numpy()
+    left, right = side == side.min(), side == side.max()
+    overlap = np.zeros((int(left.sum()), int(right.sum())), dtype=np.float32)
     for at in range(0, int(common.sum()), COLUMNS):
         a, b = np.searchsorted(column, [at, at + COLUMNS])
         present = np.zeros((len(grams), COLUMNS), dtype=np.float32)
         present[owner[a:b], column[a:b] - at] = 1
-        overlap += present @ present.T
+        overlap += present[left] @ present[right].T
+    width = count_type(group.column("size").to_numpy())
     return pa.table({
         "team": group.column("team")[:1], "sides": [group.column("side").to_numpy().astype("<i4").tobytes()],
         "docs": [group.column("doc_key").to_numpy().tobytes()], "sizes": [group.column("size").to_numpy().tobytes()],
-        "overlap": pa.array([overlap.astype("<u4").tobytes()], pa.large_binary()).cast(pa.binary()),
+        "overlap": pa.array([overlap.astype(width).tobytes()], pa.large_binary()).cast(pa.binary()),
     })
 
 
@@ -217,14 +225,15 @@ def summed_links(group: pa.Table, percent: int) -> pa.Table:
     docs = np.frombuffer(group.column("docs")[0].as_py(), np.int64)
     sizes = np.frombuffer(group.column("sizes")[0].as_py(), np.int64)
     sides = np.frombuffer(group.column("sides")[0].as_py(), "<i4")
-    overlap = np.zeros(len(docs) ** 2, dtype=np.int64)
+    left, right = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
+    overlap = np.zeros(len(left) * len(right), dtype=np.int64)
     for part in group.column("overlap"):
-        overlap += np.frombuffer(part.as_py(), "<u4")
-    overlap = overlap.reshape(len(docs), -1)
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
+        overlap += np.frombuffer(part.as_py(), count_type(sizes))
+    overlap = overlap.reshape(len(left), len(right))
+    linked = np.zeros((len(docs), len(docs)), dtype=bool)
+    linked[np.ix_(left, right)] = 100 * overlap >= percent * (sizes[left][:, None] + sizes[right] - overlap)
+    linked |= linked.T
     np.fill_diagonal(linked, False)
-    if sides.min() != sides.max():  # pairs within a block are counted where it meets itself
-        linked &= sides[:, None] != sides[None, :]
     lowest, before = np.arange(len(docs)), None
     while before is None or (lowest != before).any():
         before = lowest
