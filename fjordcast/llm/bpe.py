@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from fjordcast.llm.words import RADIX, RADIX_INVERSE, SPACE, mix, power_table, slices, text_buffers
+from fjordcast.llm.words import BYTE_VALUES, RADIX, RADIX_INVERSE, SPACE, power_table, slices, text_buffers
 
 #: Fragments whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 1_500_000
@@ -32,7 +32,6 @@ TOGETHER = 256
 #: U+202F, U+205F, U+3000), and the bytes they start with.
 WIDE_SPACE_LAST = [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F]
 WIDE_SPACE_FIRST = [0xC2, 0xE1, 0xE2, 0xE3]
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -38,8 +38,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-#: What a byte adds to a word's hash; zero for spaces, so they add nothing.
-BYTE_VALUES = np.where(SPACE, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64)))
+#: ASCII bytes that are no letter, digit or apostrophe: what parts words without punctuation.
+SIGNS = np.array([b < 0x80 and not chr(b).isalnum() and b != 0x27 for b in range(256)])
+#: What a byte adds to a word's hash.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=16)
@@ -84,12 +86,15 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Bounds and hashes of all words, whole texts, no word crossing from one text into the next."""
+def find_words(texts: pa.Array, blank: np.ndarray = SPACE) -> Words:
+    """Bounds and hashes of all words, whole texts, no word crossing from one text into the next.
+
+    ``blank`` marks the bytes that part words.
+    """
     data, offsets = text_buffers(texts)
     n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
-    inside[:n] = ~SPACE[data]
+    inside[:n] = ~blank[data]
     opens = inside[:n].copy()
     opens[1:] &= ~inside[: n - 1]
     edges = offsets[(offsets > 0) & (offsets < n)]
@@ -99,7 +104,7 @@ def find_words(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(start, offsets)
     if len(start):
-        values = BYTE_VALUES[data] * power_table(RADIX, n)
+        values = np.where(blank, np.uint64(0), BYTE_VALUES)[data] * power_table(RADIX, n)
         hashes = mix(np.add.reduceat(values, start) * power_table(RADIX_INVERSE, n)[start])
     else:
         hashes = np.zeros(0, dtype=np.uint64)
