@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from fjordcast.llm.words import BYTE_VALUES, RADIX, RADIX_INVERSE, SPACE, power_table, slices, text_buffers
+from fjordcast.llm.words import BYTE_VALUES, SPACE, piece_hashes, slices, text_buffers
 
 #: Fragments whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 1_500_000
@@ -213,8 +213,7 @@ class Codec:
         opens[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(opens)
         end = np.append(start[1:], len(data))
-        n = len(data)
-        hashes = np.add.reduceat(self.values[data] * power_table(RADIX, n), start) * power_table(RADIX_INVERSE, n)[start]
+        hashes = piece_hashes(data, start, self.values)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()

@@ -27,7 +27,7 @@ from fjordcast.llm.words import Words, find_words, sequence_hashes, slices
 
 WINDOW = 20
 #: Text whose phrases are looked up together; a phrase that it repeats is sent once.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 NULL_ID = np.iinfo(np.int64).min
 PHRASES = "block int, docs binary, counts binary, starts binary, hashes binary"
 REPEATS = "doc_key long, starts binary"

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +43,33 @@ SIGNS = np.array([b < 0x80 and not chr(b).isalnum() and b != 0x27 for b in range
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=16)
-def powers(base: int, bits: int) -> np.ndarray:
-    """base^0, base^1, ... modulo 2^64, 2^bits of them."""
-    out = np.full(1 << bits, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: Bytes of text whose words are hashed at a time.
+HASHED_BYTES = 1 << 19
+#: The longest table of powers so far, by base.
+TABLES: dict[int, np.ndarray] = {}
 
 
 def power_table(base: int, n: int) -> np.ndarray:
-    """At least ``n`` powers; table sizes double, so few tables are ever built."""
-    return powers(base, max(16, int(n - 1).bit_length() if n > 1 else 0))[:n]
+    """base^0, base^1, ... modulo 2^64, ``n`` of them."""
+    if len(TABLES.get(base, ())) < n:
+        table = np.full(max(n, 1 << 16), base, dtype=np.uint64)
+        table[0] = 1
+        TABLES[base] = np.multiply.accumulate(table)
+    return TABLES[base][:n]
+
+
+def piece_hashes(data: np.ndarray, start: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the pieces of ``data`` that begin at ``start``; ``values`` has what a byte adds."""
+    out = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        upto = max(at + 1, int(np.searchsorted(start, start[at] + HASHED_BYTES)))
+        stop = start[upto] if upto < len(start) else len(data)
+        part, first = data[start[at] : stop], start[at:upto] - start[at]
+        sums = np.add.reduceat(values[part] * power_table(RADIX, len(part)), first)
+        out[at:upto] = sums * power_table(RADIX_INVERSE, len(part))[first]
+        at = upto
+    return out
 
 
 @dataclass
@@ -103,11 +118,7 @@ def find_words(texts: pa.Array, blank: np.ndarray = SPACE) -> Words:
     closes[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(start, offsets)
-    if len(start):
-        values = np.where(blank, np.uint64(0), BYTE_VALUES)[data] * power_table(RADIX, n)
-        hashes = mix(np.add.reduceat(values, start) * power_table(RADIX_INVERSE, n)[start])
-    else:
-        hashes = np.zeros(0, dtype=np.uint64)
+    hashes = mix(piece_hashes(data, start, np.where(blank, np.uint64(0), BYTE_VALUES)))
     return Words(data, start, end, first, hashes)
 
 
