@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from fjordcast.llm.bpe import binary_column
-from fjordcast.llm.words import Words, find_words, sequence_hashes, slices
+from fjordcast.llm.words import Words, find_words, mix, sequence_hashes, slices
 
 WINDOW = 20
 #: Text whose phrases are looked up together; a phrase that it repeats is sent once.
 CHUNK_BYTES = 1 << 22
 NULL_ID = np.iinfo(np.int64).min
 PHRASES = "block int, docs binary, counts binary, starts binary, hashes binary"
+ANSWERS = "team int, docs binary, counts binary, starts binary"
 REPEATS = "doc_key long, starts binary"
 
 
@@ -55,12 +56,30 @@ def phrase_starts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np
     return hashes[at], owner[at], at - words.first[owner[at]]
 
 
-def pack(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per document in ``docs`` (sorted), how many entries it has, and the steps between its starts."""
-    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+def planes(values: np.ndarray) -> bytes:
+    """32-bit integers with all first bytes together, then all second ones, which compresses well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def pack(docs: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Entries sorted by document: each document, how many it has, and the steps between starts."""
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
     steps = np.diff(starts, prepend=0)
     steps[first] = starts[first]
-    return keys[docs[first]], np.diff(np.append(first, len(docs))).astype("<u4"), steps.astype("<u4")
+    return docs[first].tobytes(), planes(np.diff(np.append(first, len(docs)))), planes(steps)
+
+
+def unpack(docs: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the start of every entry that :func:`pack` has packed."""
+    counts, steps = from_planes(counts), from_planes(steps)
+    upto = np.cumsum(steps)
+    before = np.cumsum(counts) - counts
+    base = upto[before] - steps[before]
+    return np.repeat(np.frombuffer(docs, np.int64), counts), upto - np.repeat(base, counts)
 
 
 def look_up(batches: Iterator[pa.RecordBatch], blocks: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -79,43 +98,44 @@ def look_up(batches: Iterator[pa.RecordBatch], blocks: int, length: int) -> Iter
         earliest = order[first]
         same = (keys[docs[order]] == keys[docs[earliest]]) & (starts[order] == starts[earliest])
         later = np.sort(order[~same])
-        rows = [(int(keys[0] % blocks), *pack(keys, docs[later], starts[later]), np.zeros(0, np.uint64))] if len(later) else []
+        rows = [(int(keys[0] % blocks), *pack(keys[docs[later]], starts[later]), b"")] if len(later) else []
         fresh = order[new]
         block = ((hashes[fresh] >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         bounds = np.searchsorted(block, np.arange(blocks + 1))
         for b in np.flatnonzero(np.diff(bounds)).tolist():
             part = np.sort(fresh[bounds[b] : bounds[b + 1]])
-            rows.append((b, *pack(keys, docs[part], starts[part]), hashes[part]))
+            rows.append((b, *pack(keys[docs[part]], starts[part]), hashes[part].tobytes()))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in range(1, 5))],
+                [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 5))],
                 names=["block", "docs", "counts", "starts", "hashes"],
             )
 
 
-def unpack(docs: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The doc key and the start of every entry that :func:`pack` has packed."""
-    counts = np.frombuffer(counts, "<u4").astype(np.int64)
-    steps = np.frombuffer(steps, "<u4").astype(np.int64)
-    upto = np.cumsum(steps)
-    before = np.cumsum(counts) - counts
-    base = upto[before] - steps[before]
-    return np.repeat(np.frombuffer(docs, np.int64), counts), upto - np.repeat(base, counts)
+def answers(docs: np.ndarray, starts: np.ndarray, teams: int) -> Iterator[pa.RecordBatch]:
+    """Repeats as one row per team of documents."""
+    team = (mix(docs) % np.uint64(teams)).astype(np.int64)
+    order = np.lexsort((starts, docs, team))
+    docs, starts, bounds = docs[order], starts[order], np.searchsorted(team[order], np.arange(teams + 1))
+    rows = [(t, *pack(docs[bounds[t] : bounds[t + 1]], starts[bounds[t] : bounds[t + 1]])) for t in np.flatnonzero(np.diff(bounds)).tolist()]
+    if rows:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))]
+        yield pa.RecordBatch.from_arrays(columns, names=["team", "docs", "counts", "starts"])
 
 
-def answers(docs: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Repeats as one row per document."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
-    bounds = np.append(first, len(docs))
-    if len(first):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[first]), binary_column(starts.astype("<u4"), bounds)], names=["doc_key", "starts"]
-        )
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All repeats of a team's documents, a row for each document."""
+    found = [unpack(r["docs"], r["counts"], r["starts"]) for batch in batches for r in batch.to_pylist()]
+    if found:
+        docs, starts = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(docs, kind="stable")
+        docs, starts = docs[order], starts[order]
+        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        column = binary_column(starts.astype("<u4"), np.append(first, len(docs)))
+        yield pa.RecordBatch.from_arrays([pa.array(docs[first]), column], names=["doc_key", "starts"])
 
 
-def index_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def index_block(batches: Iterator[pa.RecordBatch], teams: int) -> Iterator[pa.RecordBatch]:
     """Answers all look-ups of one index block: the places whose phrase stands earlier elsewhere."""
     hashes, docs, starts = [], [], []
     for batch in batches:
@@ -126,7 +146,7 @@ def index_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 docs.append(doc)
                 starts.append(start.astype(np.uint32))
             else:
-                yield from answers(doc, start)
+                yield from answers(doc, start, teams)
     if not hashes:
         return
     hashes, docs, starts = np.concatenate(hashes), np.concatenate(docs), np.concatenate(starts)
@@ -140,7 +160,7 @@ def index_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
     first = np.maximum.accumulate(np.where(new, np.arange(len(hashes)), 0))
     later = (docs != docs[first]) | (starts != starts[first])
-    yield from answers(docs[later], starts[later])
+    yield from answers(docs[later], starts[later].astype(np.int64), teams)
 
 
 def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -148,10 +168,9 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
     for batch in slices(batches):
         words = find_words(batch.column("text"))
         covered = np.zeros(len(words.hashes) + 1, dtype=np.int32)
-        starts = [np.frombuffer(x, "<u4") for found in batch.column("repeats").to_pylist() for x in found or ()]
-        owners = [i for i, found in enumerate(batch.column("repeats").to_pylist()) for _ in found or ()]
-        if starts:
-            at = np.concatenate(starts) + np.repeat(words.first[owners], [len(x) for x in starts])
+        found = [(i, np.frombuffer(x, "<u4")) for i, x in enumerate(batch.column("repeats").to_pylist()) if x]
+        if found:
+            at = np.concatenate([x + words.first[i] for i, x in found])
             np.add.at(covered, at, 1)
             np.add.at(covered, at + length, -1)
         gone = np.cumsum(covered[:-1]) > 0
@@ -178,16 +197,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
     A word goes if a run of ``length`` words around it, all of one document, also starts earlier.
     Runs are judged on the input, not on what is left of it. ``kept_text`` has the other words with
     one space between them. A null text has no words; shorter texts than ``length`` stay whole. A
-    null doc_id comes before all others. Rows that share a doc_id count as one document.
+    null doc_id comes before all others. Rows that share a doc_id count as one document. Columns named
+    like the new ones, doc_key or repeats are dropped.
     """
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.drop("doc_key", "repeats", "n_words", "duplicate_spans", "kept_text").withColumn(
         "doc_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NULL_ID)))
     )
     asked = keyed.select("doc_key", "text").mapInArrow(lambda rows: look_up(rows, blocks, length), PHRASES)
-    found = asked.repartitionById(blocks, F.col("block")).mapInArrow(index_block, REPEATS)
-    repeats = found.groupBy("doc_key").agg(F.collect_list("starts").alias("repeats"))
-    joined = keyed.join(repeats, "doc_key", "left")
+    found = asked.repartitionById(blocks, F.col("block")).mapInArrow(lambda rows: index_block(rows, blocks), ANSWERS)
+    repeats = found.repartitionById(blocks, F.col("team")).mapInArrow(gather, REPEATS)
+    joined = keyed.join(repeats.withColumnRenamed("starts", "repeats"), "doc_key", "left")
     schema = StructType([
         *(f for f in keyed.schema if f.name != "doc_key"),
         StructField("n_words", LongType()), StructField("duplicate_spans", ArrayType(SPAN)), StructField("kept_text", StringType()),
