@@ -29,21 +29,11 @@ def approx_route_temperature_median(facts: DataFrame, route_stop: DataFrame, rou
     )
 
 
-def approx_distinct_stops(pairs: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Per routekey, an estimate of its distinct bkeys within about ``rsd`` relative error.
+def approx_distinct_stops(pairs: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Per routekey, an estimate of its distinct bkeys from one theta sketch.
 
-    A HyperLogLog sketch per route is built map-side; routes whose estimate is below
-    ``exact_below`` are recounted exactly, which is cheap because they are small.
+    A sketch holds up to 2^``log2_entries`` hashes. It is exact while all of them fit and has a
+    relative standard error of about 2^(-log2_entries / 2) beyond. Sketches merge across partitions.
     """
-    est = pairs.groupBy("routekey").agg(F.approx_count_distinct("bkey", rsd).alias("approx_stops"))
-    small = est.where(F.col("approx_stops") < exact_below).select("routekey")
-    exact = (
-        pairs.join(small, "routekey", "left_semi")
-        .select("routekey", "bkey")
-        .distinct()
-        .groupBy("routekey")
-        .agg(F.count(F.lit(1)).alias("exact_stops"))
-    )
-    return est.join(exact, "routekey", "left").select(
-        "routekey", F.coalesce("exact_stops", "approx_stops").cast("bigint").alias("approx_stops")
-    )
+    sketch = F.theta_sketch_agg("bkey", log2_entries)
+    return pairs.groupBy("routekey").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_stops"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def _keep(df: DataFrame, round_no: int) -> DataFrame:
     return materialize(df) if round_no % CUT_EVERY == 0 else reuse(df)
 
 
-def route_components(route_stop: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def route_components(route_stop: DataFrame) -> DataFrame:
     """Per routekey, the smallest routekey of its connected component and the component size.
 
     Routes are linked when they share a bkey. Labels start as the route's own key; each
@@ -25,7 +27,7 @@ def route_components(route_stop: DataFrame, max_rounds: int = 1000) -> DataFrame
     """
     edges = reuse(route_stop.select("bkey", "routekey").distinct())
     labels = edges.select("routekey").distinct().withColumn("label", F.col("routekey"))
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         via_stop = edges.join(labels, "routekey").groupBy("bkey").agg(F.min("label").alias("sl"))
         spread = edges.join(via_stop, "bkey").groupBy("routekey").agg(F.min("sl").alias("label"))
         hop = spread.select(F.col("routekey").alias("label"), F.col("label").alias("label2"))
@@ -45,7 +47,7 @@ def route_components(route_stop: DataFrame, max_rounds: int = 1000) -> DataFrame
     return labels.join(sizes, "label").select("routekey", F.col("label").cast("int").alias("component"), "component_size")
 
 
-def rides_from(route_stop: DataFrame, origins: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def rides_from(route_stop: DataFrame, origins: DataFrame) -> DataFrame:
     """Fewest rides from any origin bkey to each reachable bkey (breadth-first, one level per round).
 
     One ride goes from any bkey of a routekey to any other bkey of it. Routes already ridden
@@ -57,7 +59,7 @@ def rides_from(route_stop: DataFrame, origins: DataFrame, max_rounds: int = 1000
     frontier = reuse(origins.select("bkey").where(F.col("bkey").isNotNull()).distinct())
     visited = materialize(frontier.withColumn("rides", F.lit(0)))
     ridden = materialize(edges.select("routekey").limit(0))
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         routes = reuse(
             edges.join(frontier, "bkey", "left_semi").select("routekey").distinct().join(ridden, "routekey", "left_anti")
         )

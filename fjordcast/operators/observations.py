@@ -69,6 +69,12 @@ def accepted_items(items: DataFrame, responses: DataFrame) -> DataFrame:
     return items.join(rejected_responses(responses).select("response_id"), "response_id", "left_anti")
 
 
+def _day_text(day: int) -> str:
+    """A date key as the text that times of that day begin with."""
+    digits = f"{day:08d}"
+    return f"{digits[:4]}-{digits[4:6]}-{digits[6:]}"
+
+
 def good_observations(
     items: DataFrame,
     start: int = DEFAULT_START,
@@ -79,8 +85,11 @@ def good_observations(
 
     The full sensor id is kept as ``sensor_id`` (Spark resolves names without regard to
     case, so it cannot sit beside ``sourceid``). Filters run before any grouping so that
-    only surviving rows are shuffled.
+    only surviving rows are shuffled. The period is also a plain range on the time's text, which
+    the scan can use to skip other days.
     """
+    time = F.col("referenceTime")
+    items = items.where((time >= _day_text(start)) & (time < _day_text(end)))
     obs = flatten_observations(items, ["elementId", "value", "unit", "qualityCode"])
     return (
         obs.where((F.col("elementId") == element) & (F.col("qualityCode") == 0) & is_present("value"))

@@ -214,6 +214,20 @@ class Warehouse:
         with self._partition_mode("dynamic"):
             df.select(*target).write.insertInto(self.qualified(table), overwrite=True)
 
+    def clear_days(self, table: str, days: list[int]) -> None:
+        """Empty the partitions of these days."""
+        name = self.qualified(table)
+        fields = [f for f in self.spark.table(name).schema if f.name != "kdate"]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        for day in days:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (kdate = {int(day)}) SELECT {nothing} WHERE false")
+
+    def replace_days(self, facts: DataFrame, days: list[int]) -> None:
+        """Write the facts of these days; a day that has none any more is emptied."""
+        self.write_partitions("fact_temperature", facts)
+        filled = {r["kdate"] for r in facts.select("kdate").distinct().collect()}
+        self.clear_days("fact_temperature", [d for d in days if d not in filled])
+
     def reset(self, table: str, cascade: bool = True) -> list[str]:
         """Empty ``table`` and, with ``cascade``, every table whose foreign keys lead to it."""
         emptied = [table]
@@ -364,7 +378,7 @@ class Warehouse:
     def _load_staged(self, staged: DataFrame, pairs: DataFrame, days: list[int]) -> None:
         self.write("stg_reading", staged)
         facts = self._checked_facts(fact_rows(self.table("stg_reading"), pairs))
-        self.write_partitions("fact_temperature", facts)
+        self.replace_days(facts, days)
         facts.unpersist()
 
     def load_day(self, inputs: Inputs, day: int) -> DataFrame:
@@ -410,7 +424,7 @@ class Warehouse:
             for n, group in enumerate(groups):
                 if stop_after is not None and n >= stop_after:
                     break
-                self.write_partitions("fact_temperature", facts.where(F.col("kdate").isin(group)))
+                self.replace_days(facts.where(F.col("kdate").isin(group)), group)
                 self._log_days(group)
                 written = group
             if written:

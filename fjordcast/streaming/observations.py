@@ -10,7 +10,6 @@ land in ``response_id`` order, so the first reading kept for a key is never repl
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,19 +95,10 @@ class ObservationStream:
     def state(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    @contextmanager
-    def _dynamic(self):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            yield
-        finally:
-            self.spark.conf.set(key, old)
-
     def _replace_partitions(self, name: str, df: DataFrame, partition: str) -> None:
-        with self._dynamic():
-            df.write.mode("overwrite").partitionBy(partition).parquet(self.path(name))
+        """Replace only the partitions in ``df``, in whichever session the batch runs."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet(self.path(name))
 
     def landed_responses(self) -> DataFrame:
         return self.spark.read.schema(self.responses_schema).parquet(f"{self.landing}/responses")

@@ -166,3 +166,11 @@ def test_approximate_aggregates_within_bounds(spark, data_dir):
     assert set(est) == set(true)
     for k, n in true.items():
         assert est[k] == n if n < 100 else abs(est[k] - n) <= 0.1 * n
+
+
+def test_long_chains_of_routes_are_followed_to_their_end(spark):
+    chain = spark.createDataFrame([(r, r + s) for r in range(30) for s in (0, 1)], "routekey int, bkey int")
+    components = graph.route_components(chain).collect()
+    assert {(r["component"], r["component_size"]) for r in components} == {(0, 30)}
+    rides = {r["bkey"]: r["rides"] for r in graph.rides_from(chain, spark.createDataFrame([(0,)], "bkey int")).collect()}
+    assert rides == {b: b for b in range(31)}

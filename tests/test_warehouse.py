@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,17 @@ def test_daily_load_replaces_only_its_day(spark, scratch, small):
     assert [r.datek for r in staged] == [20250315]
 
 
+def test_a_reloaded_day_without_readings_is_emptied(spark, scratch, small):
+    wh = _warehouse(spark, scratch)
+    inputs = inputs_from(small)
+    wh.bootstrap(inputs)
+    assert wh.load_day(inputs, 20250315).count() > 0
+    other = normalize(wh.load_day(inputs, 20250316).collect())
+    disabled = replace(inputs, report_stations=inputs.report_stations.withColumn("enabled", F.lit(False)))
+    assert wh.load_day(disabled, 20250315).count() == 0
+    assert _facts(wh) == other
+
+
 def test_backfill_resumes_to_the_same_table(spark, scratch, small):
     inputs = inputs_from(small)
     full = _warehouse(spark, scratch)
