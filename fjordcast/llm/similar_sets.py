@@ -1,10 +1,11 @@
 """Documents with similar sets of word n-grams, joined by vertical partitioning.
 
-All n-grams have one global order, that of their hashes, and it is cut into fragments. Two sets of
-similarity t or more differ in so few n-grams that, if there is one fragment more than that, some
-fragment holds the same n-grams in both. Documents that agree in a fragment form clusters, and only
-within these are overlaps counted: for each fragment of the order on its own, as a matrix of partial
-overlaps between blocks of documents, and then summed per pair. Nothing is estimated or left out.
+N-grams are put in order from rare to frequent. Two similar sets must have one of their first n-grams
+in common, so documents that only share frequent lines never meet. Documents that share such a rare
+n-gram and may be similar by size form clusters, and only within these are overlaps counted: the order
+of the n-grams' hashes is cut into fragments, each fragment gives a matrix of partial overlaps between
+blocks of documents, and these are summed per pair. Frequencies are counted in a table of fixed size;
+they only decide how many documents are compared. No link is estimated or left out.
 
 Equal sets are one set from the start. Pairs never become rows, however large a cluster is: a block
 of documents reports each document's number of links and the smallest document it is joined with.
@@ -12,11 +13,13 @@ of documents reports each document's number of links and the smallest document i
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,9 @@ BLOCK = 1024
 FRAGMENTS = 4
 #: N-grams that a matrix of partial overlaps is made from at a time.
 COLUMNS = 4096
+#: The frequency table has 2^CELL_BITS cells and is summed in TABLE_PARTS parts.
+CELL_BITS = 22
+TABLE_PARTS = 64
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,91 +88,131 @@ def describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         )
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Smallest size of each class; similar sets lie in the same class or in neighbouring ones."""
-    first = [1]
-    while first[-1] <= largest:
-        first.append(first[-1] * 100 // percent + 1)
-    return np.array([*first, first[-1] * 100 // percent + 1])
+def distinct_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``ngram_sets``, but of equal sets all except the first are empty."""
+    hashes, sizes = ngram_sets(texts, n)
+    _, first = np.unique(set_digests(hashes, sizes), axis=0, return_index=True)
+    chosen = np.zeros(len(sizes), dtype=bool)
+    chosen[first] = True
+    return hashes[np.repeat(chosen, sizes)], np.where(chosen, sizes, 0)
 
 
-def fragment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set's fragments, and the number of the set that each belongs to.
+def cell_of(hashes: np.ndarray) -> np.ndarray:
+    """The cell of the frequency table that an n-gram is counted in."""
+    return (mix(hashes) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
-    Sets of a size class are cut alike, and each set also takes the cuts of the next class. Where
-    a set leaves so many fragments empty that the others might all differ from those of a similar
-    set, it is cut again, finer, until they can't.
+
+def count_cells(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """How many sets of this partition have an n-gram of each cell, packed, a row for each part of the table."""
+    table = np.zeros(1 << CELL_BITS, np.uint32)
+    for batch in slices(batches):
+        table += np.bincount(cell_of(distinct_sets(batch.column("text"), n)[0]), minlength=len(table)).astype(np.uint32)
+    if table.any():
+        packed = [zlib.compress(part.tobytes(), 1) for part in table.reshape(TABLE_PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(TABLE_PARTS), pa.int32()), pa.array(packed)], names=["part", "counts"])
+
+
+def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of all partitions and keeps their logarithm, which is enough for an order."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+            counts = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+            totals[part] = totals.get(part, 0) + counts.astype(np.int64)
+    if totals:
+        levels = [(np.log2(counts + 1) * 1000).astype("<u2").tobytes() for counts in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels)], names=["part", "levels"])
+
+
+def frequency_levels(texts: DataFrame, n: int, blocks: int) -> np.ndarray:
+    """Roughly how frequent the n-grams of each cell are. The table has the same size for any corpus."""
+    counted = texts.mapInArrow(lambda rows: count_cells(rows, n), "part int, counts binary")
+    summed = counted.repartitionById(min(blocks, TABLE_PARTS), F.col("part") % min(blocks, TABLE_PARTS))
+    levels = np.zeros((TABLE_PARTS, (1 << CELL_BITS) // TABLE_PARTS), np.uint16)
+    for row in summed.mapInArrow(sum_cells, "part int, levels binary").collect():
+        levels[row.part] = np.frombuffer(row.levels, "<u2")
+    return levels.ravel()
+
+
+def rare_grams(
+    hashes: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that may be the first one, from rare to frequent, that a set has in common with a similar set.
+
+    Returns them with the number of their set and the largest size that such a similar set can have:
+    the n-grams from there on must hold the whole overlap.
     """
-    bounds = size_classes(percent, int(sizes.max(initial=1)))
-    start = np.cumsum(sizes) - sizes
-    keys, owners = [], []
-    for shift in (0, 1):
-        todo = np.flatnonzero(sizes)
-        group = np.searchsorted(bounds, sizes, side="right") - 1 + shift
-        largest = np.append(bounds[1:], bounds[-1] * 100 // percent + 1)[group] - 1
-        differ = (100 - percent) * 2 * largest // (100 + percent)
-        level = 0
-        while len(todo):
-            cuts = differ + 2 + differ // 80 + level * (1 + differ // 50)
-            size = sizes[todo]
-            own = np.repeat(todo, size)
-            at = np.repeat(start[todo] - (np.cumsum(size) - size), size) + np.arange(len(own))
-            value = hashes[at]
-            fragment = ((value >> np.uint64(32)) * cuts[own].astype(np.uint64)) >> np.uint64(32)
-            new = np.ones(len(own), dtype=bool)
-            new[1:] = (own[1:] != own[:-1]) | (fragment[1:] != fragment[:-1])
-            first = np.flatnonzero(new)
-            scheme = (group[own[first]] * 1000 + level).astype(np.uint64) << np.uint64(32)
-            keys.append(mix(np.add.reduceat(mix(value), first) ^ mix(scheme + fragment[first])))
-            owners.append(own[first])
-            filled = np.bincount(own[first], minlength=len(sizes))[todo]
-            todo = todo[filled <= differ[todo]]
-            level += 1
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
-def spread_keys(batches: Iterator[pa.RecordBatch], blocks: int, n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Fragment keys by block of keys. Of equal sets in a slice, only the first one sends its keys."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, levels[cell_of(hashes)], owner))
+    size = sizes[owner]
+    left = size - (np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[owner])
+    largest = left * (100 + percent) // percent - size
+    sent = 100 * largest >= percent * size
+    return hashes[order][sent], owner[sent], largest[sent]
+
+
+def spread_keys(
+    batches: Iterator[pa.RecordBatch], levels: Broadcast, blocks: int, n: int, percent: int
+) -> Iterator[pa.RecordBatch]:
+    """Rare n-grams by block of n-grams. Of equal sets in a slice, only the first one sends any."""
+    types = {"block": pa.int32(), "docs": pa.binary(), "sizes": pa.binary(), "counts": pa.binary(), "keys": pa.binary(), "largest": pa.binary()}
     for batch in slices(batches):
-        hashes, sizes = ngram_sets(batch.column("text"), n)
-        _, first = np.unique(set_digests(hashes, sizes), axis=0, return_index=True)
-        chosen = np.zeros(len(sizes), dtype=bool)
-        chosen[first] = True
-        hashes = hashes[np.repeat(chosen, sizes)]
-        keys, owner = fragment_keys(hashes, np.where(chosen, sizes, 0), percent)
+        hashes, sizes = distinct_sets(batch.column("text"), n)
+        keys, owner, largest = rare_grams(hashes, sizes, levels.value, percent)
         docs = batch.column("doc_key").to_numpy()
         block = (((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
         order = np.lexsort((owner, block))
-        keys, owner, bounds = keys[order], owner[order], np.searchsorted(block[order], np.arange(blocks + 1))
+        keys, owner, largest = keys[order], owner[order], largest[order].astype("<u4")
+        bounds = np.searchsorted(block[order], np.arange(blocks + 1))
         rows = []
         for b in np.flatnonzero(np.diff(bounds)).tolist():
             x, y = bounds[b], bounds[b + 1]
             senders, counts = np.unique(owner[x:y], return_counts=True)
-            rows.append((b, docs[senders].tobytes(), counts.astype("<u4").tobytes(), keys[x:y].tobytes()))
+            packed = docs[senders], sizes[senders].astype("<u4"), counts.astype("<u4"), keys[x:y], largest[x:y]
+            rows.append((b, *(values.tobytes() for values in packed)))
         if rows:
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "docs", "counts", "keys"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
+
 
+def starts(keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in sorted keys."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
 
-def shared_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document that shares a fragment key, with the smallest document that has it."""
-    keys, docs = [], []
+
+def group_numbers(first: np.ndarray, n: int) -> np.ndarray:
+    """The number of the group that each of ``n`` entries belongs to."""
+    return np.repeat(np.arange(len(first)), np.diff(np.append(first, n)))
+
+
+def possible_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents that have a rare n-gram in common and may be similar by their sizes.
+
+    The documents of an n-gram are put in order of size and parted where no smaller one allows a
+    partner as large as the next. Each is returned with the smallest document of its part.
+    """
+    parts = []
     for batch in batches:
         for row in batch.to_pylist():
-            keys.append(np.frombuffer(row["keys"], np.uint64))
-            docs.append(np.repeat(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["counts"], "<u4")))
-    if not keys:
+            counts = np.frombuffer(row["counts"], "<u4")
+            parts.append((
+                np.frombuffer(row["keys"], np.uint64), np.repeat(np.frombuffer(row["docs"], np.int64), counts),
+                np.repeat(np.frombuffer(row["sizes"], "<u4"), counts), np.frombuffer(row["largest"], "<u4"),
+            ))
+    if not parts:
         return
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.argsort(keys)
-    keys = keys[order]
-    again = keys[1:] == keys[:-1]
-    shared = np.append(again, False) | np.append(False, again)
-    keys, docs = keys[shared], docs[order[shared]]
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    lowest = np.repeat(docs[first], np.diff(np.append(first, len(keys))))
+    keys, docs, sizes, largest = (np.concatenate(values) for values in zip(*parts))
+    del parts
+    order = np.lexsort((sizes, keys))
+    keys, docs, sizes, largest = keys[order], docs[order], sizes[order], largest[order]
+    first = starts(keys)
+    able = largest >= sizes[first][group_numbers(first, len(keys))]
+    keys, docs, sizes, largest = keys[able], docs[able], sizes[able], largest[able]
+    group = group_numbers(starts(keys), len(keys)) << 32
+    reach = np.maximum.accumulate(group + largest)
+    part = np.cumsum(np.append(True, reach[:-1] < (group + sizes)[1:])[: len(keys)])
+    order = np.lexsort((docs, part))
+    docs, first = docs[order], starts(part)
+    lowest = docs[first][group_numbers(first, len(docs))]
     pairs = np.unique(np.stack([docs, lowest], axis=1)[docs != lowest], axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -261,8 +307,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     filled = sets.where("n_shingles > 0")
     first = filled.groupBy("digest").agg(F.min("doc_key").alias("first"))
 
-    asked = texts.mapInArrow(lambda rows: spread_keys(rows, blocks, n, percent), "block int, docs binary, counts binary, keys binary")
-    shared = asked.repartitionById(blocks, F.col("block")).mapInArrow(shared_fragments, "a long, b long").distinct()
+    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, n, blocks))
+    asked = texts.mapInArrow(
+        lambda rows: spread_keys(rows, levels, blocks, n, percent),
+        "block int, docs binary, sizes binary, counts binary, keys binary, largest binary",
+    )
+    shared = asked.repartitionById(blocks, F.col("block")).mapInArrow(possible_partners, "a long, b long").distinct()
     named = filled.join(first, "digest").select("doc_key", "first").distinct()
     pairs = shared.join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b")
     clusters = stored(

@@ -148,6 +148,41 @@ def test_similar_documents_share_a_class(docs, odd, empty, monkeypatch, block):
     assert similar_sets.similar_documents(empty, 5, 80).count() == 0
 
 
+def plain_classes(texts, n, percent):
+    """Every pair of word n-gram sets compared; the smallest id that links lead to, and the number of links."""
+    grams = {}
+    for i, text in texts.items():
+        words = text.lower().split()
+        grams[i] = {tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))}
+    near = {
+        i: {j for j, b in grams.items() if a != b and 100 * len(a & b) >= percent * len(a | b)} for i, a in grams.items()
+    }
+    low = {i: min(j for j, b in grams.items() if a == b) for i, a in grams.items()}
+    while True:
+        new = {i: min([low[low[i]], *(low[j] for j in near[i])]) for i in low}
+        if new == low:
+            return {i: (low[i], len({frozenset(grams[j]) for j in near[i]})) for i in low}
+        low = new
+
+
+@pytest.mark.parametrize(("n", "percent"), [(5, 80), (4, 85), (1, 50)])
+def test_links_close_to_the_threshold_are_those_of_a_comparison_of_all_pairs(spark, n, percent):
+    draw = random.Random(n)
+    common, texts = prose(60, 25), {}
+    for base in range(40):
+        words = (prose(600 + base, draw.choice([6, 30, 60, 200])) + " " + common).split()
+        for copy in range(6):
+            changed = list(words)
+            for _ in range(draw.randint(0, 1 + len(words) // 25)):
+                at = draw.randrange(len(changed))
+                changed[at : at + draw.randint(0, 1)] = [f"new{draw.randrange(10**6)}"] * draw.randint(0, 2)
+            texts[base * 10 + copy] = " ".join(changed[: len(changed) - draw.choice([0, 0, len(words) // 6])])
+    found = similar_sets.similar_documents(frame(spark, texts.items()).repartition(4), n, percent).collect()
+    expected = plain_classes(texts, n, percent)
+    assert {r["doc_id"]: (r["component_id"], r["n_links"]) for r in found} == expected
+    assert 20 < sum(i != c for i, (c, _) in expected.items())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
