@@ -4,7 +4,9 @@ Landed responses and their items are read with Structured Streaming file sources
 declared schemas, and every micro-batch is merged into stored tables inside
 ``foreachBatch``. Each merge is idempotent (insert what is absent, or recompute the
 partitions a batch touched), so a batch replayed after a failure, a restart from the
-checkpoint, or a response landing a second time leaves the tables as they were. Responses
+checkpoint, or a response landing a second time leaves the tables as they were. Facts, route
+maxima and windows follow from what is stored for the keys of a batch, not from what the batch
+itself added, so a replay makes up for any of them that a failure left out. Responses
 land in ``response_id`` order, so the first reading kept for a key is never replaced.
 """
 
@@ -25,7 +27,7 @@ from fjordcast.plans.warehouse import Warehouse
 from fjordcast.session import materialize, reuse
 
 QUARANTINE_SCHEMA = "response_id bigint, requested_sources string, status_code int, message string, reason string"
-LATE_COUNT_SCHEMA = "sourceid string, datek int, late_observations bigint, batch_id bigint"
+LATE_SCHEMA = "sourceid string, datek int, response_id bigint, item_pos int, obs_pos int, batch_id bigint"
 ROUTE_MAX_SCHEMA = "route_long_name string, kdate int, max_temperature double, fact_count bigint"
 FIRST_MEASURE_SCHEMA = (
     "sensor_id string, referenceTime string, sourceid string, window_epoch bigint, datek int, value double, "
@@ -101,7 +103,9 @@ class ObservationStream:
         writer.partitionBy(partition).parquet(self.path(name))
 
     def landed_responses(self) -> DataFrame:
-        return self.spark.read.schema(self.responses_schema).parquet(f"{self.landing}/responses")
+        """Each response once, with the time it first landed."""
+        landed = self.spark.read.schema(self.responses_schema).parquet(f"{self.landing}/responses")
+        return landed.groupBy("response_id").agg(F.min("fetched_at").alias("fetched_at"))
 
     # -- micro-batches -------------------------------------------------------------------
     def _quarantine_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,45 +119,46 @@ class ObservationStream:
         if self.plan.late_limit_hours is not None:
             items = self._drop_late(items, batch_id)
         if self.plan.readings:
-            new_readings = self._merge_readings(items)
+            readings = self._merge_readings(items)
             if self.plan.facts is not None:
-                self._merge_facts(new_readings)
-            new_readings.unpersist()
+                self._merge_facts(readings)
         if self.plan.hourly_windows:
             self._merge_windows(items)
 
     def _drop_late(self, items: DataFrame, batch_id: int) -> DataFrame:
-        """Keep items of on-time observations; count late ones that pass the filters per station and day."""
+        """Keep items of on-time observations; note late ones that pass the filters by their place in the payload."""
         good = obs.good_observations(items)
         flagged = reuse(late_observation_flags(good, self.landed_responses(), self.plan.late_limit_hours))
-        late = flagged.where("_late").groupBy("sourceid", "datek").agg(
-            F.count(F.lit(1)).alias("late_observations")
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._replace_partitions("late_counts", late, "batch_id")
+        late = flagged.where("_late").select(
+            "sourceid", "datek", F.col("response_id").cast("bigint"), F.col("item_pos").cast("int"),
+            F.col("obs_pos").cast("int"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        ).distinct()
+        self._replace_partitions("late_observations", late, "batch_id")
         self._on_time = flagged.where(~F.col("_late"))
         return items
 
     def _merge_readings(self, items: DataFrame) -> DataFrame:
-        """Insert first readings for keys the staging table lacks; returns the inserted rows."""
+        """Insert first readings for keys the staging table lacks; returns what it then holds for the batch's keys."""
         if self.plan.late_limit_hours is not None:
             good = self._on_time
         else:
             good = obs.good_observations(items)
-        first = obs.first_in_payload_order(good, obs.READING_KEY, ["value", "unit"])
+        first = materialize(obs.first_in_payload_order(good, obs.READING_KEY, ["value", "unit"]))
         known = self.wh.table("stg_reading").select(*obs.READING_KEY)
         new = materialize(first.join(known, obs.READING_KEY, "left_anti").select(*obs.READING_COLUMNS))
         self.wh.write("stg_reading", new, mode="append")
-        return new
+        return self.wh.table("stg_reading").join(first.select(*obs.READING_KEY), obs.READING_KEY, "left_semi")
 
-    def _merge_facts(self, new_readings: DataFrame) -> None:
+    def _merge_facts(self, readings: DataFrame) -> None:
+        """Insert the facts of these readings that are absent, then recompute the maxima of their days."""
         fan = self.plan.facts
-        staged = obs.allow_listed(new_readings, fan.report_stations)
-        facts = fact_rows(staged, fan.pairs)
+        staged = obs.allow_listed(readings, fan.report_stations)
+        facts = materialize(fact_rows(staged, fan.pairs))
         known = self.wh.table("fact_temperature").select(*FACT_KEY)
         new = materialize(facts.join(known, FACT_KEY, "left_anti").select(*FACT_COLUMNS))
         self.wh.write("fact_temperature", new, mode="append")
         if fan.route_stop is not None and fan.route_dim is not None:
-            days = new.select("kdate").distinct()
+            days = facts.select("kdate").distinct()
             touched = self.wh.table("fact_temperature").join(days, "kdate", "left_semi")
             maxima = materialize(route_daily_max(touched, fan.route_stop, fan.route_dim))
             self._replace_partitions("route_daily_max", maxima, "kdate")
@@ -168,17 +173,17 @@ class ObservationStream:
             F.min(F.struct(*obs.PAYLOAD_ORDER, "value")).alias("f")
         )
         epoch = hour_start_epoch("referenceTime")
-        keyed = first.select(
+        keyed = materialize(first.select(
             "sensor_id", "referenceTime", station_of_source("sensor_id").alias("sourceid"),
             epoch.alias("window_epoch"),
             F.date_format(F.timestamp_seconds(epoch), "yyyyMMdd").cast("int").alias("datek"),
             F.col("f.value").alias("value"), F.col("f.response_id").alias("response_id"),
             F.col("f.item_pos").alias("item_pos"), F.col("f.obs_pos").alias("obs_pos"),
-        ).where(F.col("window_epoch").isNotNull())
+        ).where(F.col("window_epoch").isNotNull()))
         known = self.state("first_measure", FIRST_MEASURE_SCHEMA).select("sensor_id", "referenceTime")
         new = materialize(keyed.join(known, ["sensor_id", "referenceTime"], "left_anti"))
         new.write.mode("append").partitionBy("datek").parquet(self.path("first_measure"))
-        days = new.select("datek").distinct()
+        days = keyed.select("datek").distinct()
         stored = self.state("first_measure", FIRST_MEASURE_SCHEMA).join(days, "datek", "left_semi")
         windows = stored.groupBy("sourceid", "window_epoch", "datek").agg(
             F.count(F.lit(1)).alias("observations"),
@@ -196,7 +201,7 @@ class ObservationStream:
         """Process every file landed so far, then stop; a later call continues from the checkpoint."""
         self.wh.create()
         self._ensure("quarantine", QUARANTINE_SCHEMA)
-        self._ensure("late_counts", LATE_COUNT_SCHEMA, "batch_id")
+        self._ensure("late_observations", LATE_SCHEMA, "batch_id")
         self._ensure("route_daily_max", ROUTE_MAX_SCHEMA, "kdate")
         self._ensure("first_measure", FIRST_MEASURE_SCHEMA, "datek")
         self._ensure("hourly_windows", WINDOW_SCHEMA, "datek")
@@ -236,9 +241,9 @@ class ObservationStream:
         return self.wh.table("fact_temperature").select(*FACT_COLUMNS)
 
     def late_counts(self) -> DataFrame:
-        return self.state("late_counts", LATE_COUNT_SCHEMA).groupBy("sourceid", "datek").agg(
-            F.sum("late_observations").alias("late_observations")
-        )
+        """Late observations per station and day; one that landed again counts once."""
+        late = self.state("late_observations", LATE_SCHEMA).drop("batch_id").distinct()
+        return late.groupBy("sourceid", "datek").agg(F.count(F.lit(1)).alias("late_observations"))
 
     def route_daily_max(self) -> DataFrame:
         return self.state("route_daily_max", ROUTE_MAX_SCHEMA).select(
