@@ -24,6 +24,8 @@ from fjordcast.session import materialize, reuse
 NEAREST_COLUMNS = ["stop_id", "bkey", "sourceid", "distance"]
 K_NEAREST_COLUMNS = ["stop_id", "rank", "sourceid", "distance"]
 _SAFETY = 1e-9
+#: An exact search ends in one last level once no more pairs than this are left to compare.
+FINISH_PAIRS = 2_000_000
 
 
 def grid_knn(
@@ -35,7 +37,6 @@ def grid_knn(
     bound: Callable[[Column], Column],
     tolerance: float = 0.0,
     growth: float = 4.0,
-    finish_pairs: int = 2_000_000,
     broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every point: (pid, rank, cid, dist).
@@ -48,8 +49,9 @@ def grid_knn(
     the true minimum. Ties rank by ``cid``. Points without any candidate give no rows.
 
     The first cell holds about one candidate where candidates are as dense as their middle
-    90% (a few far-off points do not widen it). Once the unsettled points times the
-    candidates is at most ``finish_pairs``, they are settled in one exact last level.
+    90% (a few far-off points do not widen it). Without a tolerance, the points left are settled in
+    one exact last level once they make at most ``FINISH_PAIRS`` pairs with the candidates; this
+    saves levels and changes no result. With one, every point settles by the same rule.
 
     When the counted candidates are at most ``broadcast_rows`` they are broadcast, so the
     probes are never shuffled and a wide cell (on the last level a single one) cannot gather
@@ -91,7 +93,7 @@ def grid_knn(
     pending = points
     settled: list[DataFrame] = []
     while True:
-        final = cell >= span or n_pending * n_cand <= finish_pairs
+        final = cell >= span or (tolerance == 0 and n_pending * n_cand <= FINISH_PAIRS)
         if final:
             cell = span * 1.001
         c = F.lit(cell)

@@ -6,6 +6,7 @@ import math
 import random
 from collections import deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_path
@@ -51,16 +52,18 @@ def _hav(lat, lon, qlat, qlon):
     return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))
 
 
-def test_k_nearest_equals_brute_force(spark):
-    for seed in (1, 2):
-        stops, stations, pdf, sdim = _random_inputs(spark, seed)
-        want = _brute(stops, stations, 3, _sq)
-        got = {}
-        for r in spatial.k_nearest_stations(pdf, sdim, 3).collect():
-            got.setdefault(r.stop_id, []).append((r.rank, r.distance, r.sourceid))
-        assert set(got) == set(want)
-        for sid, ranked in want.items():
-            assert [(d, c) for _, d, c in sorted(got[sid])] == ranked
+# Without pairs left for an early last level, the search climbs through all levels of the grid.
+@pytest.mark.parametrize(("seed", "finish"), [(1, spatial.FINISH_PAIRS), (2, spatial.FINISH_PAIRS), (2, 0)])
+def test_k_nearest_equals_brute_force(spark, monkeypatch, seed, finish):
+    monkeypatch.setattr(spatial, "FINISH_PAIRS", finish)
+    stops, stations, pdf, sdim = _random_inputs(spark, seed)
+    want = _brute(stops, stations, 3, _sq)
+    got = {}
+    for r in spatial.k_nearest_stations(pdf, sdim, 3).collect():
+        got.setdefault(r.stop_id, []).append((r.rank, r.distance, r.sourceid))
+    assert set(got) == set(want)
+    for sid, ranked in want.items():
+        assert [(d, c) for _, d, c in sorted(got[sid])] == ranked
 
 
 def test_nearest_with_few_candidates_and_tolerance(spark):
