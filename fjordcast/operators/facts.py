@@ -28,15 +28,28 @@ def surrogate_key(kdate: Column, ktime: Column, pair_rank: Column) -> Column:
     return slot * F.lit(1 << PAIR_RANK_BITS) + pair_rank
 
 
+def fan_out(readings: DataFrame, pairs: DataFrame, broadcast_rows: int = 200_000, spread: int = 32) -> DataFrame:
+    """Each reading once per bridge pair of its station.
+
+    Up to ``broadcast_rows`` pairs, counted first, are sent to every task. More are joined by
+    station and a share of the hours: a station's history is dealt to ``spread`` tasks and its
+    pairs are repeated for each, so one station with most of the stops isn't one task's work.
+    """
+    readings = readings.select("sourceid", "datek", "timek", "value")
+    if pairs.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return readings.join(F.broadcast(pairs), "sourceid")
+    share = F.pmod(F.hash("datek", "timek"), F.lit(spread))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    return readings.withColumn("_share", share).join(pairs.withColumn("_share", shares), ["sourceid", "_share"])
+
+
 def fact_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Join each reading to every bridge pair of its station; the temperature is copied unchanged.
 
     Readings are unique per (station, date, hour) and pairs are distinct, so the result is
     unique on the fact key without a further aggregation.
     """
-    joined = readings.select("sourceid", "datek", "timek", "value").join(
-        pairs.select("bkey", "sourceid", "pair_rank"), "sourceid"
-    )
+    joined = fan_out(readings, pairs.select("bkey", "sourceid", "pair_rank"))
     return joined.select(
         surrogate_key(F.col("datek"), F.col("timek"), F.col("pair_rank")).alias("skey"),
         "bkey",
@@ -53,9 +66,7 @@ def fact_measures(readings: DataFrame, stop_station: DataFrame) -> DataFrame:
     The rows equal ``fact_rows`` minus ``skey``, but need no ranking of the bridge pairs,
     which costs a range partitioning and a round trip to the driver.
     """
-    joined = readings.select("sourceid", "datek", "timek", "value").join(
-        stop_station.select("bkey", "sourceid"), "sourceid"
-    )
+    joined = fan_out(readings, stop_station.select("bkey", "sourceid"))
     return joined.select(
         "bkey",
         F.col("sourceid").alias("weatherskey"),

@@ -13,6 +13,7 @@ from fjordcast.operators.stations import station_dimension as build_station_dime
 from fjordcast.operators.transit import route_call_counts as build_route_call_counts
 from fjordcast.operators.transit import route_stop_calls
 from fjordcast.plans.derived import Derived
+from fjordcast.plans.warehouse_jobs import new_warehouse
 from fjordcast.sources.landed import Landed
 
 HUB_STOP_IDS = ["NET:Quay:11", "NET:Quay:12", "NET:Quay:13"]
@@ -20,8 +21,9 @@ DEFAULT_COUNTY = "Storby"
 
 
 def station_dimension(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
-    """One row per weather station with name and coordinates, optionally one county only."""
-    return build_station_dimension(Landed(spark, root).weather_stations, county)
+    """Store one row per weather station with name and coordinates, optionally one county only."""
+    rows = build_station_dimension(Landed(spark, root).weather_stations, county)
+    return new_warehouse(spark, "stations").replace_table("dim_station", rows)
 
 
 def station_county_filter(spark: SparkSession, root: str, county: str = DEFAULT_COUNTY) -> DataFrame:
@@ -30,18 +32,22 @@ def station_county_filter(spark: SparkSession, root: str, county: str = DEFAULT_
 
 
 def stop_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One row per feed stop with business key, numeric id, name and coordinates."""
-    return Derived(spark, root).stop_dim
+    """Store one row per feed stop with business key, numeric id, name and coordinates."""
+    return new_warehouse(spark, "stops").replace_table("dim_stop", Derived(spark, root).stop_dim)
 
 
 def route_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One row per feed route with its integer key, names and type."""
-    return Derived(spark, root).route_dim
+    """Store one row per feed route with its integer key, names and type."""
+    return new_warehouse(spark, "routes").replace_table("dim_route", Derived(spark, root).route_dim)
 
 
 def route_stop_bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (bkey, routekey) pairs for every stop a trip of the route calls at."""
-    return Derived(spark, root).route_stop
+    """Store the distinct (bkey, routekey) pairs for every stop a trip of the route calls at."""
+    d = Derived(spark, root)
+    wh = new_warehouse(spark, "route-stops")
+    wh.replace_table("dim_stop", d.stop_dim)
+    wh.replace_table("dim_route", d.route_dim)
+    return wh.replace_table("bridge_route_stop", d.route_stop)
 
 
 def nearest_station(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +56,8 @@ def nearest_station(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_station_bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Each stop's business key paired with its nearest station."""
-    return Derived(spark, root).stop_station
+    """Store each stop's business key paired with its nearest station."""
+    return new_warehouse(spark, "stop-stations").replace_table("bridge_stop_station", Derived(spark, root).stop_station)
 
 
 def k_nearest_stations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjordcast.operators import reports
 from fjordcast.plans.derived import LAST_LOAD_DAY, PERIOD_START, REPORT_DAY, Derived
+from fjordcast.plans.warehouse import Warehouse
 
 
 def route_max_temperature(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
@@ -14,6 +15,17 @@ def route_max_temperature(spark: SparkSession, root: str, day: int = REPORT_DAY)
     return reports.route_max_temperature(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day, "history")
 
 
+def stored_route_max_temperature(wh: Warehouse, day: int = REPORT_DAY, stop_scope: str = "history") -> DataFrame:
+    """The route report over a loaded warehouse; the day's maximum reads only that day's partition."""
+    return reports.route_max_temperature(wh.table("fact_temperature"), wh.table("dim_stop"),
+                                         wh.table("bridge_route_stop"), wh.table("dim_route"), day, stop_scope)
+
+
+def stored_route_daily_max(wh: Warehouse) -> DataFrame:
+    """Highest temperature per route name and day over the facts a warehouse holds."""
+    return reports.route_daily_max(wh.table("fact_temperature"), wh.table("bridge_route_stop"), wh.table("dim_route"))
+
+
 def route_max_temperature_day_scope(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """As the route report, but the named stop must have measured the maximum on that day."""
     d = Derived(spark, root)

@@ -55,7 +55,12 @@ TABLE_SCHEMAS = {
     "fact_temperature": "skey bigint, bkey string, weatherskey string, ktime int, kdate int, temperatur double",
 }
 PARTITION_COLUMNS = {"fact_temperature": "kdate"}
-LOAD_LOG_SCHEMA = "datek int, loaded_at timestamp"
+# What loads keep for themselves, beside the staging table.
+SUPPORT_SCHEMAS = {
+    "load_log": "datek int, loaded_at timestamp",
+    "pair_number": "bkey string, sourceid string, pair_rank bigint",
+    "rejected_response": "response_id bigint, requested_sources string, status_code int, message string, reason string",
+}
 
 # Declared keys, in the order they are checked.
 UNIQUE_KEYS = [
@@ -135,7 +140,7 @@ class Warehouse:
 
     # -- catalog -------------------------------------------------------------------------
     def namespace(self, table: str) -> str:
-        return self.staging if table in STAGING_TABLES or table == "load_log" else self.mart
+        return self.staging if table in STAGING_TABLES or table in SUPPORT_SCHEMAS else self.mart
 
     def qualified(self, table: str) -> str:
         return f"{self.namespace(table)}.{table}"
@@ -148,7 +153,8 @@ class Warehouse:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
 
-    def _create_table(self, table: str, schema: str) -> None:
+    def _create_table(self, table: str) -> None:
+        schema = TABLE_SCHEMAS.get(table) or SUPPORT_SCHEMAS[table]
         part = PARTITION_COLUMNS.get(table)
         self._mkdirs(self.location(table))
         partition_sql = f" PARTITIONED BY ({part})" if part else ""
@@ -157,18 +163,17 @@ class Warehouse:
             f"{partition_sql} LOCATION '{self.location(table)}'"
         )
 
-    def create(self) -> None:
-        """Create both namespaces and all tables when absent; existing data is left alone."""
+    def create(self, tables: Iterable[str] = (*WAREHOUSE_TABLES, *SUPPORT_SCHEMAS)) -> None:
+        """Create both namespaces and the tables when absent; existing data is left alone."""
         for ns in (self.mart, self.staging):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}'")
-        for table in WAREHOUSE_TABLES:
-            self._create_table(table, TABLE_SCHEMAS[table])
-        self._create_table("load_log", LOAD_LOG_SCHEMA)
+        for table in tables:
+            self._create_table(table)
 
     def columns(self, table: str) -> list[str]:
         """The table's columns in declared order (partition columns included)."""
         stored = set(self.spark.table(self.qualified(table)).columns)
-        declared = [c.split()[0] for c in TABLE_SCHEMAS[table].split(", ")]
+        declared = [c.split()[0] for c in (TABLE_SCHEMAS.get(table) or SUPPORT_SCHEMAS[table]).split(", ")]
         return [c for c in declared if c in stored] + [c for c in self.spark.table(self.qualified(table)).columns
                                                        if c not in declared]
 
@@ -271,9 +276,14 @@ class Warehouse:
         return _union(parts, "table_name string, key_columns string, key_value string, row_count bigint", self.spark)
 
     def reference_violations(self, overrides: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Dangling values of the stored tables, or of the ``overrides`` that are about to replace them."""
         overrides = overrides or {}
+
+        def rows_of(table: str) -> DataFrame:
+            return overrides[table] if table in overrides else self.table(table)
+
         parts = [
-            checks.check_references(overrides.get(child, self.table(child)), child, col, self.table(parent), pcol)
+            checks.check_references(rows_of(child), child, col, rows_of(parent), pcol)
             for child, col, parent, pcol in FOREIGN_KEYS
             if child in overrides or not overrides
         ]
@@ -308,7 +318,8 @@ class Warehouse:
         """Create the warehouse and (re)write calendars, dimensions and both bridges.
 
         The station list and the stops, each used by several tables, are cached for the run
-        so every input is scanned once. Key and reference violations are logged, not fatal.
+        so every input is scanned once. Key and reference violations are logged before the
+        write and don't stop it.
         Returns (table_name, row_count) for the seven tables written.
         """
         self.create()
@@ -325,20 +336,54 @@ class Warehouse:
                 "bridge_route_stop": route_stop_bridge(inputs.feed_stop_times, inputs.feed_trips, stops),
                 "bridge_stop_station": stop_station_bridge(nearest_station(stops, station_dim)),
             }
-            for name, df in written.items():
-                self.write(name, df)
+            self._replace_tables(written)
         finally:
             stations.unpersist()
             stops.unpersist()
-        names = list(written)
-        unique = self.unique_violations({t: self.table(t) for t in names})
-        refs = self.reference_violations({"bridge_route_stop": self.table("bridge_route_stop")})
-        self.last_violations = (unique, refs)
-        for label, v in (("key", unique), ("reference", refs)):
-            n = v.count()
-            if n:
-                log.warning("bootstrap found %d %s violations", n, label)
-        return self.row_counts(names)
+        return self.row_counts(list(written))
+
+    def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
+        """Overwrite one dimension or bridge on its own and return what is stored.
+
+        The table and those it refers to are created when absent. Violations are logged first.
+        """
+        self.create([table, *dict.fromkeys(parent for child, _, parent, _ in FOREIGN_KEYS if child == table)])
+        self._replace_tables({table: rows})
+        return self.table(table)
+
+    def _replace_tables(self, new: dict[str, DataFrame]) -> None:
+        """Check the new rows, log what breaks a key or a reference, then overwrite the tables."""
+        kept = {table: reuse(rows) for table, rows in new.items()}
+        try:
+            for label, v in (("key", self.unique_violations(kept)), ("reference", self.reference_violations(kept))):
+                n = v.count()
+                if n:
+                    log.warning("found %d %s violations in the new rows of %s", n, label, ", ".join(kept))
+            for table, rows in kept.items():
+                self.write(table, rows)
+        finally:
+            for rows in kept.values():
+                rows.unpersist()
+
+    def numbered_pairs(self) -> DataFrame:
+        """The stop-station bridge with ``pair_rank``, the pair's part in the ``skey`` of its facts.
+
+        A pair is numbered once, when a load first meets it. Its number and so its facts' keys
+        stay the same when stops or stations join or leave the feed.
+        """
+        bridge = self.table("bridge_stop_station")
+        known = self.table("pair_number")
+        new = bridge.join(known, ["bkey", "sourceid"], "left_anti")
+        if not new.isEmpty():
+            first = known.agg(F.coalesce(F.max("pair_rank") + 1, F.lit(0))).first()[0]
+            numbered = ranked_pairs(new).withColumn("pair_rank", F.col("pair_rank") + F.lit(first))
+            self.write("pair_number", numbered, mode="append")
+        return bridge.join(self.table("pair_number"), ["bkey", "sourceid"])
+
+    def quarantine(self, obs_responses: DataFrame) -> DataFrame:
+        """Store the failed responses with message and reason; loads go on without them."""
+        self.write("rejected_response", obs.rejected_responses(obs_responses))
+        return self.table("rejected_response")
 
     def staged_readings(self, inputs: Inputs, start: int, end: int) -> DataFrame:
         """Accepted first readings of allow-listed stations for ``start <= datek < end``."""
@@ -386,9 +431,8 @@ class Warehouse:
 
         Loading a day again gives the same rows and keys; other days are not touched.
         """
-        staged = self.staged_readings(inputs, day, next_day(day))
-        pairs = ranked_pairs(self.table("bridge_stop_station"))
-        self._load_staged(staged, pairs, [day])
+        self.quarantine(inputs.obs_responses)
+        self._load_staged(self.staged_readings(inputs, day, next_day(day)), self.numbered_pairs(), [day])
         self._log_days([day])
         return self.table("fact_temperature").where(F.col("kdate") == day)
 
@@ -405,33 +449,27 @@ class Warehouse:
                  stop_after: int | None = None) -> DataFrame:
         """Load every day from ``first`` to ``last`` in order, skipping days already logged.
 
-        The pending days are staged together and their facts computed and checked once,
-        before anything is written. Consecutive days are then written in groups of
-        ``days_per_write``: each group is one overwrite of exactly its days' partitions, with
-        the rows and keys a load of each day alone writes, and is logged right after. A run
-        that stops resumes after its last logged group; writing a group again is harmless
-        because a load replaces its days. ``days_per_write=1`` writes one day at a time.
+        Days are staged, checked, written and logged in groups of ``days_per_write``, with the
+        rows and keys a load of each day alone writes, so a run holds one group at a time however
+        long the period is, and a bad day stops only the groups from its own on. A run that
+        stops resumes after its last logged group; writing a group again is harmless because a
+        load replaces its days. ``days_per_write=1`` loads one day at a time.
         ``stop_after`` ends the run after that many groups, as an interrupted run would.
         """
         done = self.loaded_days()
         pending = [d for d in day_keys(first, last) if d not in done]
         if pending:
-            staged = reuse(self.staged_readings(inputs, pending[0], next_day(pending[-1])))
-            pairs = ranked_pairs(self.table("bridge_stop_station"))
-            facts = self._checked_facts(fact_rows(staged.where(F.col("datek").isin(pending)), pairs))
-            groups = [pending[i:i + days_per_write] for i in range(0, len(pending), days_per_write)]
-            written: list[int] = []
-            for n, group in enumerate(groups):
-                if stop_after is not None and n >= stop_after:
-                    break
-                self.replace_days(facts.where(F.col("kdate").isin(group)), group)
+            self.quarantine(inputs.obs_responses)
+            pairs = self.numbered_pairs()
+            groups = [pending[i:i + days_per_write] for i in range(0, len(pending), days_per_write)][:stop_after]
+            for group in groups:
+                staged = self.staged_readings(inputs, group[0], next_day(group[-1]))
+                self._load_staged(staged.where(F.col("datek").isin(group)), pairs, group)
                 self._log_days(group)
-                written = group
-            if written:
+            if groups and len(groups[-1]) > 1:
                 # Staging ends as a day-by-day run leaves it: holding the last loaded day.
-                self.write("stg_reading", staged.where(F.col("datek") == written[-1]))
-            facts.unpersist()
-            staged.unpersist()
+                last_day = groups[-1][-1]
+                self.write("stg_reading", self.staged_readings(inputs, last_day, next_day(last_day)))
         return self.table("fact_temperature")
 
     def merge_facts(self, incoming: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fjordcast.functions.keys import date_key_of, day_end_epoch
 from fjordcast.operators import observations as obs
-from fjordcast.operators.facts import FACT_COLUMNS, fact_rows, ranked_pairs
+from fjordcast.operators.facts import FACT_COLUMNS, fact_rows
 from fjordcast.operators.quality import late_reading_corrections
 from fjordcast.plans.derived import LAST_LOAD_DAY, PERIOD_START, REPORT_DAY
 from fjordcast.plans.warehouse import WAREHOUSE_TABLES, Inputs, Warehouse, inputs_from, next_day
@@ -78,7 +78,7 @@ def fact_upsert_merge(spark: SparkSession, root: str, lag_hours: float = 30.0, f
     late = late_reading_corrections(ld.obs_items, ld.obs_responses, lag_hours)
     staged_full = wh.staged_readings(inputs, first_day, next_day(last_day))
     changed = staged_full.join(late.select("sourceid", "datek", "timek"), obs.READING_KEY, "left_semi")
-    incoming = fact_rows(changed, ranked_pairs(wh.table("bridge_stop_station")))
+    incoming = fact_rows(changed, wh.numbered_pairs())
     return wh.merge_facts(incoming).select(*FACT_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from fjordcast.operators import observations as obs
 from fjordcast.operators import quality
 from fjordcast.plans.derived import PERIOD_END, PERIOD_START, Derived
 from fjordcast.plans.warehouse import day_keys
+from fjordcast.plans.warehouse_jobs import new_warehouse
 from fjordcast.sources.landed import Landed
 
 
@@ -30,8 +31,10 @@ def allow_listed_readings(spark: SparkSession, root: str, start: int = PERIOD_ST
 
 
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Failed responses with their error message and reason."""
-    return obs.rejected_responses(Landed(spark, root).obs_responses)
+    """Store the failed responses with their error message and reason in a quarantine table."""
+    wh = new_warehouse(spark, "rejects")
+    wh.create(["rejected_response"])
+    return wh.quarantine(Landed(spark, root).obs_responses)
 
 
 def station_daily_temperature_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalize, sf_path
 from fjordcast.operators import observations as obs
-from fjordcast.operators.facts import FACT_COLUMNS, fact_rows, ranked_pairs
+from fjordcast.operators.facts import FACT_COLUMNS, fact_rows
 from fjordcast.operators.reports import route_daily_max
 from fjordcast.plans.warehouse import Warehouse, inputs_from
 from fjordcast.sources.landed import Landed
@@ -52,7 +52,7 @@ def _fail_once(monkeypatch, owner, method, table):
 def test_restart_makes_up_for_facts_and_maxima(spark, scratch, small, monkeypatch):
     def plan(wh):
         wh.bootstrap(inputs_from(small))
-        pairs = ranked_pairs(wh.table("bridge_stop_station"))
+        pairs = wh.numbered_pairs()
         return StreamPlan(facts=FactFanout(small.report_stations, pairs, wh.table("bridge_route_stop"), wh.table("dim_route")))
 
     stream = _stream(spark, scratch, small, plan)

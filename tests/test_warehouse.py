@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize, sf_path
-from fjordcast.operators.facts import FACT_COLUMNS, fact_rows, ranked_pairs
+from fjordcast.operators.facts import FACT_COLUMNS, fact_rows, fan_out
+from fjordcast.plans import feed_jobs, report_jobs, weather_jobs
 from fjordcast.plans.derived import Derived
 from fjordcast.plans.warehouse import WAREHOUSE_TABLES, Warehouse, inputs_from
 from fjordcast.sources.landed import Landed
@@ -94,7 +95,7 @@ def test_merge_updates_inserts_and_is_idempotent(spark, scratch, small):
     wh.backfill(inputs, 20250301, 20250303)
     before = wh.table("fact_temperature").collect()
     changed = spark.createDataFrame([before[0]]).withColumn("temperatur", F.col("temperatur") + 1)
-    pairs = ranked_pairs(wh.table("bridge_stop_station"))
+    pairs = wh.numbered_pairs()
     extra = fact_rows(wh.staged_readings(inputs, 20250304, 20250305), pairs)
     incoming = changed.select(*FACT_COLUMNS).unionByName(extra.select(*FACT_COLUMNS))
     after = normalize(wh.merge_facts(incoming).collect())
@@ -129,3 +130,64 @@ def test_loaded_facts_equal_transform(spark, data_dir, scratch):
     wh.backfill(inputs, 20250301, 20250330)
     assert _facts(wh) == normalize(Derived(spark, landed.root).facts().select(*FACT_COLUMNS).collect())
     assert wh.unique_violations().where("table_name = 'fact_temperature'").count() == 0
+
+
+def test_fact_keys_stay_when_a_stop_joins_the_feed(spark, scratch, small):
+    inputs = inputs_from(small)
+    wh = _warehouse(spark, scratch)
+    wh.bootstrap(inputs)
+    before = {tuple(r) for r in wh.load_day(inputs, 20250315).collect()}
+    served = wh.table("fact_temperature").select("weatherskey").first().weatherskey
+    station = wh.table("dim_station").where(F.col("weatherskey") == served).first()
+    # A made-up stop whose key sorts before all others, at the place of a station that reports.
+    joined = inputs.feed_stops.limit(1).withColumns({
+        "stop_id": F.lit("NET:Quay:999999999"), "stop_name": F.lit(" 0 first"),
+        "stop_lat": F.lit(station.latitude), "stop_lon": F.lit(station.longitude)})
+    grown = replace(inputs, feed_stops=inputs.feed_stops.unionByName(joined))
+    wh.bootstrap(grown)
+    incoming = fact_rows(wh.staged_readings(grown, 20250315, 20250316), wh.numbered_pairs())
+    after = {tuple(r) for r in wh.merge_facts(incoming).collect()}
+    assert before < after
+    assert len({r[0] for r in after}) == len(after)
+
+
+def test_reports_read_the_stored_day(spark, scratch, small):
+    inputs = inputs_from(small)
+    wh = _warehouse(spark, scratch)
+    wh.bootstrap(inputs)
+    wh.backfill(inputs, 20250301, 20250330)
+    report = report_jobs.stored_route_max_temperature(wh, 20250315)
+    plan = report._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(kdate" in plan and "= 20250315)" in plan
+    rows = [tuple(r) for r in report.collect()]
+    assert len(rows) > 1
+    assert rows == sorted(rows, key=lambda r: (-r[2], r[0]))
+    assert normalize(rows) == normalize(report_jobs.route_max_temperature(spark, small.root, 20250315).collect())
+    assert normalize(report_jobs.stored_route_daily_max(wh).collect()) == normalize(
+        report_jobs.route_daily_max(spark, small.root).collect())
+
+
+def test_a_busy_station_is_spread_without_changing_rows(spark):
+    readings = spark.range(200).select(
+        F.when(F.col("id") < 150, "busy").otherwise("quiet").alias("sourceid"),
+        (F.lit(20250301) + F.col("id") % 25).cast("int").alias("datek"), (F.col("id") % 24).cast("int").alias("timek"),
+        F.col("id").cast("double").alias("value"))
+    pairs = spark.createDataFrame([("a", "busy"), ("b", "busy"), ("c", "quiet"), ("d", "silent")], "bkey string, sourceid string")
+    columns = ["bkey", "sourceid", "datek", "timek", "value"]
+    sent = normalize(fan_out(readings, pairs).select(*columns).collect())
+    assert len(sent) == 2 * 150 + 50
+    assert normalize(fan_out(readings, pairs, broadcast_rows=0).select(*columns).collect()) == sent
+
+
+def test_single_tables_and_rejects_are_stored(spark, small):
+    d = Derived(spark, small.root)
+    for job, rows in [(feed_jobs.station_dimension, d.station_dim), (feed_jobs.stop_dimension, d.stop_dim),
+                      (feed_jobs.route_dimension, d.route_dim), (feed_jobs.route_stop_bridge, d.route_stop),
+                      (feed_jobs.stop_station_bridge, d.stop_station)]:
+        stored = job(spark, small.root)
+        assert stored.columns == rows.columns
+        assert stored.inputFiles()
+        assert normalize(stored.collect()) == normalize(rows.collect())
+    rejects = weather_jobs.rejected_responses(spark, small.root)
+    failed = small.obs_responses.where("status_code <> 200 or error is not null")
+    assert rejects.count() == failed.count() > 0
