@@ -445,7 +445,7 @@ class Warehouse:
         )
         self.write("load_log", rows, mode="append")
 
-    def backfill(self, inputs: Inputs, first: int, last: int, days_per_write: int = 7,
+    def backfill(self, inputs: Inputs, first: int, last: int, days_per_write: int = 15,
                  stop_after: int | None = None) -> DataFrame:
         """Load every day from ``first`` to ``last`` in order, skipping days already logged.
 
