@@ -1,7 +1,8 @@
 """Exact copies found by sorting whole texts.
 
-Texts are lower-cased (A-Z only) and range-partitioned at sampled splitters, with the doc_id as a
-second key, so a text that a third of all documents share is spread over many tasks. Spark's
+Texts are lower-cased (A-Z only) and range-partitioned at sampled splitters by their first
+characters, their digest and the doc_id, so a text that a third of all documents share is spread
+over many tasks. Spark's
 external sort places equal texts next to each other, and each text is compared in full with its
 neighbour. Groups that reach over a partition's edge are joined through the texts at those edges,
 of which each partition has two at most.
@@ -111,7 +112,13 @@ def sorted_runs(docs: DataFrame, survivors: bool) -> DataFrame:
         carried = docs.schema
     else:
         ordered, carried = ordered.select("doc_id", "sort_text"), docs.select("doc_id").schema
-    ordered = ordered.repartitionByRange("sort_text", "doc_id").sortWithinPartitions("sort_text", "doc_id")
+    # The splitters' sample goes to the driver, so it holds a text's head and digest, not the text.
+    keyed = ordered.withColumns({"sort_head": F.substring("sort_text", 1, 32), "sort_digest": F.sha2("sort_text", 256)})
+    ordered = (
+        keyed.repartitionByRange("sort_head", "sort_digest", "doc_id")
+        .sortWithinPartitions("sort_head", "sort_digest", "sort_text", "doc_id")
+        .drop("sort_head", "sort_digest")
+    )
     return stored(ordered.mapInArrow(mark, StructType([*carried, *MARKS])), "content-sort")
 
 
