@@ -237,6 +237,19 @@ def test_secrets_by_pattern_and_by_randomness(spark, empty):
     assert rows[203] == [] and secret_scan.find_secrets(empty).count() == 0
 
 
+@pytest.mark.parametrize("documents", [40, 1500])
+def test_random_keys_in_plain_prose_are_found_at_any_size(spark, documents):
+    draw = random.Random(5)
+    # Made-up credentials.
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = {i: "".join(draw.choices(letters, k=40)) for i in range(0, 40, 2)}
+    names = {i: "getLastReadingOfStation2ForEachRoute" for i in range(1, 40, 2)}
+    texts = {i: f"{prose(i, 30)} {(keys | names).get(i, 'and')} {prose(i + 9000, 30)}" for i in range(documents)}
+    rows = {r["doc_id"]: r["spans"] for r in secret_scan.find_secrets(frame(spark, texts.items())).collect()}
+    found = [i for i in keys if [texts[i][s["start"] : s["end"]] for s in rows[i]] == [keys[i]]]
+    assert len(found) >= 14 and not any(rows[i] for i in rows if i not in keys)
+
+
 def test_personal_data_and_the_name_that_gives_it_away(spark, empty):
     # Made-up people and numbers.
     told = [(i, f"{prose(i, 30)} Wilhelmina writes from w.b@example.org {prose(i + 50, 30)}") for i in range(3)]
