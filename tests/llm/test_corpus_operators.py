@@ -263,3 +263,14 @@ def test_personal_data_and_the_name_that_gives_it_away(spark, empty):
     safe = disclosure.redact(table).where("doc_id = 0").first()["safe_text"]
     assert "Wilhelmina" not in safe and "[EMAIL]" in safe
     assert disclosure.find_personal_data(empty).count() == 0
+
+
+@pytest.mark.parametrize("others", [60, 1000])
+def test_a_disclosing_name_is_marked_wherever_it_stands(spark, others):
+    # Made-up people.
+    texts = {i: f"Wilhelmina {prose(i, 40)} w.b@example.org {prose(i + 50, 20)} «Wilhelmina»" for i in range(5)}
+    texts |= {10: f"{prose(10, 30)} était Wilhelmina"} | {100 + i: prose(i + 100, 40) for i in range(others)}
+    rows = {r["doc_id"]: r["spans"] for r in disclosure.find_personal_data(frame(spark, texts.items())).collect()}
+    marked = {i: [texts[i][s["start"] : s["end"]] for s in rows[i]] for i in texts}
+    assert all(marked[i] == ["Wilhelmina", "w.b@example.org", "Wilhelmina"] for i in range(5)) and marked[10] == ["Wilhelmina"]
+    assert not any(marked[i] for i in texts if i >= 100)
