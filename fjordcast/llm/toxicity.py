@@ -2,9 +2,10 @@
 
 Insulting stems and their weights are learned from labelled documents. Small transducers follow a
 clause word by word: insults and threats emit weight; a target raises it, negation and reported
-speech lower it. Composed, they form one machine whose states are combinations of theirs. Only
-clauses with a match are run through it, and a document's score comes from the weight of its
-clauses, never from isolated words alone.
+speech lower it. A threat counts only beside the one it is aimed at, so a murder weapon is none, and
+labelled documents correct its weight. Composed, they form one machine whose states are combinations of
+theirs. Only texts with a match are run through it, and a document's score comes from its heaviest
+clause, so that it doesn't grow with the length of the text.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 LEAST_SHARE, LEAST_DOCUMENTS, LEAST_LOG_ODDS = 0.01, 3, 3.0
 #: A stem this many times as frequent as the least is kept even if others explain its texts.
 FREQUENT = 3
-#: Weight of a threat, in the unit of the learned log odds.
-THREAT_WEIGHT = 4.0
+#: Weight of a threat, in the unit of the learned log odds, before labelled documents show another one,
+#: and how many documents it counts for.
+THREAT_WEIGHT, THREAT_DOCUMENTS = 4.0, 3
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\x00-\x26\x28-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -41,6 +43,10 @@ TARGETS = "you your you're he she they them du dich dein ihr euch sie tu te toi
 NEGATIONS = "not never no don't isn't aren't nicht nie kein keine ne pas jamais nunca jamás tampoco"
 REPORTS = "said says quoted claimed called wrote reported sagte schrieb zitierte dit écrit déclaré dijo escribió"
 THREATS = "kill murder strangle umbringen töten tuer matar"
+#: Targets that only act, and threats whose target follows; that of the others may also stand before.
+SUBJECTS, FOLLOWED = set("he she they du tu tú".split()), {"kill", "murder", "strangle"}
+#: Words between a threat and its target, the target included.
+AIM = 3
 CLASSES = {w: c for c, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for w in words.split()}
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "word")
 
@@ -69,20 +75,38 @@ GRAMMAR = composed()
 START = (0, 0, 0, 0)
 
 
+def aimed(words: list[str], at: int) -> bool:
+    """Whether the threat at a place of a clause has a target beside it."""
+    near = words[at + 1 : at + 1 + AIM] + ([] if words[at] in FOLLOWED else words[max(0, at - AIM) : at])
+    return any(CLASSES.get(w) == "target" and w not in SUBJECTS for w in near)
+
+
+def threat_key(word: str) -> bytes:
+    """The name under which a threat's learned weight stands among the stems; no word begins like it."""
+    return word.encode() + b" "
+
+
+def clauses(text: str) -> Iterator[list[str]]:
+    return (WORD.findall(clause) for clause in CLAUSE_END.split(text.lower()))
+
+
 def clause_weight(words: list[str], stems: dict[bytes, float]) -> float:
     """Total weight that the grammar emits over one clause."""
     state, total = START, 0.0
-    for word in words:
+    for at, word in enumerate(words):
         raw = word.encode()
         weight = next((stems[raw[:k]] for k in STEM_LENGTHS if raw[:k] in stems), 0.0)
         symbol = "insult" if weight else CLASSES.get(word, "word")
+        if symbol == "threat":
+            symbol, weight = ("threat", stems.get(threat_key(word), THREAT_WEIGHT)) if aimed(words, at) else ("word", 0.0)
         state, factor = GRAMMAR[state, symbol]
-        total += factor * (weight or THREAT_WEIGHT)
+        total += factor * weight
     return total
 
 
 def text_weight(text: str, stems: dict[bytes, float]) -> float:
-    return sum(clause_weight(WORD.findall(clause), stems) for clause in CLAUSE_END.split(text.lower()))
+    """Weight of the heaviest clause."""
+    return max(clause_weight(words, stems) for words in clauses(text))
 
 
 def stem_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +158,17 @@ def find_stems(batches: Iterator[pa.RecordBatch], stems: list[bytes]) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["found"])
 
 
+def find_threats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each labelled text and threat word that it aims at someone."""
+    for batch in slices(batches):
+        rows = [
+            (word, toxic)
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist())
+            for word in {w for words in clauses(text or "") for i, w in enumerate(words) if CLASSES.get(w) == "threat" and aimed(words, i)}
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in ((0, pa.string()), (1, pa.int32()))], names=["word", "toxic"])
+
+
 def covering(found: list[set[int]], odds: list[float], least: int) -> list[int]:
     """Stems that are frequent in toxic texts, and rarer ones that explain texts which others don't.
 
@@ -155,7 +190,7 @@ def covering(found: list[set[int]], odds: list[float], least: int) -> list[int]:
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float], float]:
-    """Insulting stems with their log odds, and the share of toxic documents.
+    """Insulting stems with their log odds, weights of threats that the labels show, and the share of toxic documents.
 
     ``labels`` has doc_id and toxic (0 or 1; null is left out). At most MOST_LABELLED of them are
     used, and texts that repeat count once.
@@ -184,8 +219,13 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float],
     names, weights = list(stems), list(stems.values())
     toxic = texts.where("toxic = 1").select("text").mapInArrow(lambda rows: find_stems(rows, names), "found array<int>")
     chosen = covering([set(r["found"]) for r in toxic.collect()], weights, least)
+    threats = texts.mapInArrow(find_threats, "word string, toxic int").groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    learned = {names[i]: weights[i] for i in chosen}
+    for word, with_threat, n in threats.collect():  # a row per threat word at most
+        shown = math.log((with_threat + 0.5) / (bad + 1)) - math.log((n - with_threat + 0.5) / (good + 1))
+        learned[threat_key(word)] = max(0.0, (THREAT_DOCUMENTS * THREAT_WEIGHT + n * shown) / (THREAT_DOCUMENTS + n))
     texts.unpersist()
-    return {names[i]: weights[i] for i in chosen}, (bad + 1) / (bad + good + 2)
+    return learned, (bad + 1) / (bad + good + 2)
 
 
 def weigh(batches: Iterator[pa.RecordBatch], stems: dict[bytes, float], prior: float) -> Iterator[pa.RecordBatch]:

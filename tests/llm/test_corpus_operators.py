@@ -223,6 +223,20 @@ def test_toxicity_is_learned_and_negation_lowers_it(spark, empty):
     assert toxicity.learn_stems(empty, labels)[0] == {}
 
 
+def test_threat_words_without_a_target_are_neutral(spark):
+    # Made-up sentences.
+    clean = ["The museum shows a murder weapon.", "They found the murder weapon.", "You can kill the process.", "Frost will kill tomatoes. " * 50]
+    toxic = ["I will kill you.", "Ich werde dich umbringen.", "Someone should murder them all."]
+    scored = toxicity.score_toxicity(frame(spark, enumerate(clean + toxic)), {}, 0.11).collect()
+    assert [r["toxicity"] >= 0.5 for r in sorted(scored, key=lambda r: r["doc_id"])] == [False] * 4 + [True] * 3
+    story = [(i, f"{prose(i, 30)}. The fever could kill you. {prose(i + 500, 30)}") for i in range(60)]
+    labels = spark.createDataFrame([(i, 0) for i in range(60)] + [(100 + i, 1) for i in range(20)], "doc_id long, toxic int")
+    table = frame(spark, story + [(100 + i, f"you grumblehead {prose(i + 900, 30)}") for i in range(20)])
+    stems, prior = toxicity.learn_stems(table, labels)
+    assert all((r["toxicity"] >= 0.5) == (r["doc_id"] >= 100) for r in toxicity.score_toxicity(table, stems, prior).collect())
+    assert toxicity.text_weight("not a grumblehead. " * 50, stems) == toxicity.text_weight("not a grumblehead.", stems)
+
+
 def test_secrets_by_pattern_and_by_randomness(spark, empty):
     draw = random.Random(3)
     # Made-up credentials.
