@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fjordcast.llm.bpe import ragged
+from fjordcast.llm.stored import stored
 from fjordcast.llm.words import SIGNS, find_words, slices
 
 #: Items per index. A larger benchmark takes several indexes, each broadcast in turn.
@@ -91,17 +93,45 @@ class Index:
     longest: int
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """An index over items of (id, text); items without words are left out."""
+@dataclass
+class Benchmark:
+    """What the weights of an item depend on besides its own words, over the items of all indexes."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[int, int]  # by word, the number of items that have it
+
+
+def item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each item and distinct word of it; the item's first row has its length, the others 0."""
+    for batch in batches:
+        for shard, text in zip(batch.column("shard").to_pylist(), batch.column("text").to_pylist()):
+            words = item_words(text)
+            terms = np.unique(words).view(np.int64)
+            if len(terms):
+                sizes = np.append(len(words), np.zeros(len(terms) - 1, np.int64))
+                columns = (np.full(len(terms), shard), terms, sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shard", "word", "size"])
+
+
+def build_index(items: list[tuple[int, str]], benchmark: Benchmark | None = None) -> Index:
+    """An index over items of (id, text); items without words are left out.
+
+    If these are only some of the items, ``benchmark`` describes all.
+    """
     texts = [(i, t, item_words(t)) for i, t in items]
     texts = [(i, t, w) for i, t, w in texts if len(w)]
-    mean = sum(len(w) for _, _, w in texts) / max(1, len(texts))
-    spread = Counter(x for _, _, w in texts for x in set(w.tolist()))
+    if benchmark is None:
+        sizes = [len(w) for _, _, w in texts]
+        spread = Counter(x for _, _, w in texts for x in set(w.tolist()))
+        benchmark = Benchmark(len(texts), sum(sizes) / max(1, len(texts)), max(sizes, default=1), spread)
+    total, mean, spread = benchmark.items, benchmark.mean, benchmark.spread
     postings, blocks = defaultdict(dict), defaultdict(dict)
     for at, (_, _, words) in enumerate(texts):
         norm = K1 * (1 - B + B * len(words) / mean)
         weight = {
-            x: math.log(1 + (len(texts) - spread[x] + 0.5) / (spread[x] + 0.5)) * n * (K1 + 1) / (n + norm)
+            x: math.log(1 + (total - spread[x] + 0.5) / (spread[x] + 0.5)) * n * (K1 + 1) / (n + norm)
             for x, n in Counter(words.tolist()).items()
         }
         own = sum(weight.values())
@@ -112,9 +142,8 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     known = np.array(sorted(postings), np.uint64)
     highest = np.array([max(postings[x].values()) for x in known.tolist()])
     parts = [tuple(pairs(item_words(half)) for half in question_and_answer(t)) for _, t, _ in texts]
-    longest = max((len(w) for _, _, w in texts), default=1)
     listed = known.tolist()
-    return Index([i for i, _, _ in texts], Postings(postings, listed), Postings(blocks, listed), known, highest, parts, longest)
+    return Index([i for i, _, _ in texts], Postings(postings, listed), Postings(blocks, listed), known, highest, parts, benchmark.longest)
 
 
 def retrieve(index: Index, query: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,10 +207,19 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     listed = items.select("item_id", "text").where("text is not null").distinct()
     shards = max(1, -(-listed.count() // ITEMS_PER_INDEX))
+    listed = listed.withColumn("shard", F.expr(f"pmod(xxhash64(item_id, text), {shards})"))
+    if shards > 1:
+        terms = stored(listed.mapInArrow(item_terms, "shard long, word long, size long"), "item-terms")
+        sizes = terms.where("size > 0").agg(F.count("*"), F.avg("size"), F.max("size")).first()
+        spread = stored(terms.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")), "item-words")
     found = None
     for shard in range(shards):
-        own = listed if shards == 1 else listed.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}")
-        index = build_index([tuple(r) for r in own.orderBy("item_id", "text").collect()])
+        benchmark = None
+        if shards > 1:
+            own_words = spread.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "n").collect()
+            benchmark = Benchmark(*sizes, {w % (1 << 64): n for w, n in own_words})
+        own = listed.where(F.col("shard") == shard).select("item_id", "text").orderBy("item_id", "text")
+        index = build_index([tuple(r) for r in own.collect()], benchmark)
         if not index.ids:
             continue
         shipped = spark.sparkContext.broadcast(index)

@@ -200,6 +200,17 @@ def test_planted_items_are_found(spark, empty):
     assert decontamination.contaminated(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_score_alike_in_one_index_and_in_several(spark, monkeypatch):
+    texts = [f"{SHARED if i % 3 else ''} {prose(i, 10 + i)}? {prose(i + 70, 5)}" for i in range(30)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    table = frame(spark, [(i, f"{prose(i + 200, 50)} {t[: len(t) * 4 // 5]} {t[-30:]} {prose(i + 300, 50)}") for i, t in enumerate(texts)])
+    whole = sorted(map(tuple, decontamination.contaminated(table, items).collect()))
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 7)
+    split = sorted(map(tuple, decontamination.contaminated(table, items).collect()))
+    assert whole and [r[:2] for r in split] == [r[:2] for r in whole]
+    assert np.allclose([r[2:] for r in split], [r[2:] for r in whole])
+
+
 def test_model_prefers_held_out_text_of_its_kind(spark, odd, empty):
     words = prose(11, 60).split()
     draw = random.Random(12)
