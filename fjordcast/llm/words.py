@@ -135,13 +135,13 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * power_table(STEP_INVERSE, n)[: n - length + 1])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text, to bound what numpy holds at once."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, to bound what numpy holds at once."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+        piece = np.cumsum(sizes.astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

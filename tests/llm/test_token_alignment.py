@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pytest
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -62,10 +62,15 @@ def plain(texts):
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("windows", [250_000, 3])
-def test_links_and_counts_equal_plain_ranges(spark, windows):
+def test_links_and_counts_equal_plain_ranges(spark):
     docs = spark.createDataFrame([(*r, 1, "x") for r in TEXTS], SCHEMA).repartition(3)
     files = tokenizer_file("byte_bpe_50k.json"), token_alignment.piece_model("piece_bpe_32k.model")
-    got = token_alignment.align_tokens(docs, *files, windows)
+    got = token_alignment.align_tokens(docs, *files)
     assert sorted(map(tuple, got.collect()), key=repr) == plain(TEXTS)
     assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_windows_that_share_a_hash_stay_apart():
+    ids, start, length = np.array([5, 6, 5, 6, 5, 7]), np.array([0, 2, 4]), np.array([2, 2, 2])
+    first, kind = token_alignment.distinct(np.zeros(3, np.uint64), [(ids, start, length)])
+    assert first.tolist() == [0, 2] and kind.tolist() == [0, 0, 1]
