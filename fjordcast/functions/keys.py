@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from calendar import timegm
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def day_end_epoch(date_key: Column | str) -> Column:
     return F.unix_seconds(d) + F.lit(86400)
 
 
+def day_start_seconds(date_key: int) -> int:
+    """Seconds since 1970 of the UTC midnight that begins the day of a yyyymmdd key."""
+    return timegm((date_key // 10000, date_key // 100 % 100, date_key % 100, 0, 0, 0))
+
+
 def is_present(value: Column | str) -> Column:
     """True when a double is neither null nor NaN."""
     v = _col(value)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ def grid_knn(
     tolerance: float = 0.0,
     growth: float = 4.0,
     broadcast_rows: int = 200_000,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` nearest candidates of every point: (pid, rank, cid, dist).
 
@@ -46,7 +47,8 @@ def grid_knn(
     ``bound(margin)`` turns a grid distance into the least ranking distance of any
     candidate outside the searched block. With ``tolerance`` t > 0 a point settles once its
     best candidate is within (1 + t) of that bound, so the choice is at most (1 + t) times
-    the true minimum. Ties rank by ``cid``. Points without any candidate give no rows.
+    the true minimum. Ties rank by ``cid``. Points without any candidate give no rows. Only
+    candidates that equal the point in the columns ``within`` count.
 
     The first cell holds about one candidate where candidates are as dense as their middle
     90% (a few far-off points do not widen it). Without a tolerance, the points left are settled in
@@ -106,7 +108,7 @@ def grid_knn(
         keyed = candidates.withColumns({f"n{j}": F.floor((F.col(q) - F.lit(lo[j])) / c) for j, q in enumerate(qcols)})
         if n_cand <= broadcast_rows:
             keyed = F.broadcast(keyed)
-        pairs = probes.join(keyed, [f"n{j}" for j in range(dims)]).select(
+        pairs = probes.join(keyed, [*(f"n{j}" for j in range(dims)), *within]).select(
             "pid", "cid", "_bound", distance().alias("dist")
         )
         by_point = Window.partitionBy("pid").orderBy("dist", "cid")

@@ -471,3 +471,85 @@ SELECT stop_id, bkey, sourceid, distance_km,
             WHEN distance_km < 50 THEN '25-50' WHEN distance_km < 100 THEN '50-100' ELSE '100+' END AS band
 FROM km
 """
+
+
+# Per reporting station, each place where cover ends, up to where it begins again: what no successful response covers.
+OBSERVATION_REFETCH_PLAN_SQL = """
+WITH asked AS (
+  SELECT response_id, unnest(string_split(requested_sources, ',')) AS station_id,
+         CAST(split_part(referencetime, '/', 1) AS TIMESTAMPTZ) AS s, CAST(split_part(referencetime, '/', 2) AS TIMESTAMPTZ) AS e,
+         status_code = 200 AND error IS NULL AS ok, status_code, error.reason AS reason
+  FROM obs_responses
+),
+listed AS (SELECT DISTINCT station_id FROM report_stations WHERE enabled),
+edges AS (
+  SELECT station_id, TIMESTAMPTZ '2025-03-01T00:00:00Z' AS since FROM listed
+  UNION SELECT station_id, e FROM asked JOIN listed USING (station_id)
+  WHERE ok AND e > TIMESTAMPTZ '2025-03-01T00:00:00Z' AND e < TIMESTAMPTZ '2025-03-31T00:00:00Z'
+),
+missing AS (
+  SELECT station_id, since AS request_start,
+         coalesce((SELECT min(greatest(s, since)) FROM asked a WHERE a.station_id = edges.station_id AND ok AND a.e > since AND a.s < TIMESTAMPTZ '2025-03-31T00:00:00Z'),
+                  TIMESTAMPTZ '2025-03-31T00:00:00Z') AS request_end
+  FROM edges
+)
+SELECT m.station_id, m.request_start, m.request_end, count(a.response_id) AS failed_attempts,
+       arg_max(a.status_code, a.response_id) AS last_status_code,
+       (arg_max({'reason': a.reason}, a.response_id)).reason AS last_reason
+FROM missing m LEFT JOIN asked a ON a.station_id = m.station_id AND NOT a.ok AND a.s < m.request_end AND a.e > m.request_start
+WHERE m.request_end > m.request_start
+GROUP BY ALL
+"""
+
+# Freezing hours numbered per station: consecutive ones share the hour less their number.
+FREEZING_SPELL_REPORT_SQL = BASE_CTES + """,
+listed AS (SELECT * FROM readings WHERE sourceid IN (SELECT station_id FROM report_stations WHERE enabled)),
+cold AS (
+  SELECT sourceid, value, strptime(CAST(datek AS VARCHAR), '%Y%m%d') + to_hours(timek) AS since FROM listed WHERE value < 0.0
+),
+numbered AS (SELECT *, since - to_hours(CAST(row_number() OVER (PARTITION BY sourceid ORDER BY since) AS INTEGER)) AS spell FROM cold)
+SELECT n.sourceid, CAST(min(since) AS TIMESTAMP) AS start_time, count(*) AS hours, min(value) AS min_value,
+       (SELECT count(DISTINCT bkey) FROM stop_station s WHERE s.sourceid = n.sourceid) AS stops,
+       (SELECT count(DISTINCT routekey) FROM stop_station s JOIN route_stop r USING (bkey) WHERE s.sourceid = n.sourceid) AS routes
+FROM numbered n GROUP BY n.sourceid, n.spell
+"""
+
+# Every stop against every station with a reading, hour by hour.
+STOP_TEMPERATURE_FALLBACK_SQL = BASE_CTES + """,
+listed AS (
+  SELECT * FROM readings WHERE datek = 20250315 AND sourceid IN (SELECT station_id FROM report_stations WHERE enabled)
+),
+located AS (
+  SELECT stop_id, latitude, longitude FROM stop_dim
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+),
+ranked AS (
+  SELECT p.stop_id, r.timek, p.sourceid, p.distance, r.value,
+         row_number() OVER (PARTITION BY p.stop_id, r.timek ORDER BY p.distance, p.sourceid) AS rn
+  FROM stop_pairs p JOIN listed r USING (sourceid)
+)
+SELECT l.stop_id, CAST(h.h AS INTEGER) AS ktime, r.sourceid, r.distance, r.value AS temperatur, r.sourceid <> n.sourceid AS fallback
+FROM located l CROSS JOIN range(24) h(h)
+LEFT JOIN ranked r ON r.stop_id = l.stop_id AND r.timek = h.h AND r.rn = 1
+LEFT JOIN nearest n ON n.stop_id = l.stop_id
+"""
+
+TRIP_TEMPERATURE_PROFILE_SQL = BASE_CTES + """,
+listed AS (SELECT * FROM readings WHERE sourceid IN (SELECT station_id FROM report_stations WHERE enabled)),
+timed AS (
+  SELECT *, TRY_CAST(split_part(coalesce(departure_time, arrival_time), ':', 1) AS INTEGER) AS h FROM (SELECT DISTINCT * FROM feed_stop_times)
+),
+met AS (
+  SELECT c.trip_id, c.stop_id, c.stop_sequence, r.value
+  FROM timed c LEFT JOIN nearest n ON n.stop_id = c.stop_id
+  LEFT JOIN listed r ON r.sourceid = n.sourceid AND r.timek = c.h % 24
+    AND r.datek = CAST(strftime(DATE '2025-03-15' + CAST(c.h // 24 AS INTEGER), '%Y%m%d') AS INTEGER)
+),
+first_coldest AS (
+  SELECT trip_id, stop_id, row_number() OVER (PARTITION BY trip_id ORDER BY value, stop_sequence, stop_id) AS rn FROM met WHERE value IS NOT NULL
+)
+SELECT t.trip_id, count(m.trip_id) AS calls, count(m.value) AS measured_calls, count(*) FILTER (WHERE m.value < 0.0) AS freezing_calls,
+       min(m.value) AS min_temperature, max(m.value) AS max_temperature, any_value(f.stop_id) AS coldest_stop_id
+FROM feed_trips t LEFT JOIN met m ON m.trip_id = t.trip_id LEFT JOIN first_coldest f ON f.trip_id = t.trip_id AND f.rn = 1
+GROUP BY t.trip_id
+"""

@@ -126,3 +126,17 @@ def daily_load_summary(spark: SparkSession, root: str, first_day: int = PERIOD_S
     return out.select(
         "datek", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["readings", "stations", "facts", "stops", "rejected"]]
     )
+
+
+def trip_temperature_profile(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
+    """The temperatures every scheduled trip meets at its calls on one day, and its coldest stop."""
+    from fjordcast.operators.trips import latest_hour, trip_temperatures
+    from fjordcast.plans.warehouse import next_day
+    from fjordcast.plans.weather_jobs import allow_listed_readings
+
+    d = Derived(spark, root)
+    end = next_day(day)
+    for _ in range(latest_hour(d.landed.feed_stop_times) // 24):
+        end = next_day(end)
+    readings = allow_listed_readings(spark, root, day, end)
+    return trip_temperatures(d.landed.feed_trips, d.landed.feed_stop_times, d.nearest, readings, day)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fjordcast.functions.keys import day_start_seconds
 from fjordcast.operators import observations as obs
 from fjordcast.operators import quality
-from fjordcast.plans.derived import PERIOD_END, PERIOD_START, Derived
-from fjordcast.plans.warehouse import day_keys
+from fjordcast.operators.fallback import hourly_nearest
+from fjordcast.operators.requests import refetch_plan
+from fjordcast.operators.spells import freezing_spells
+from fjordcast.plans.derived import PERIOD_END, PERIOD_START, REPORT_DAY, Derived
+from fjordcast.plans.warehouse import day_keys, next_day
 from fjordcast.plans.warehouse_jobs import new_warehouse
 from fjordcast.sources.landed import Landed
 
@@ -83,3 +87,20 @@ def temperature_gap_model(spark: SparkSession, root: str, first_day: int = PERIO
 
     d = Derived(spark, root)
     return fill_gaps(d.readings(), d.station_dim, day_keys(first_day, last_day))
+
+
+def observation_refetch_plan(spark: SparkSession, root: str, start: int = PERIOD_START, end: int = PERIOD_END) -> DataFrame:
+    """The requests still to be sent per reporting station, and why earlier ones failed."""
+    ld = Landed(spark, root)
+    return refetch_plan(ld.obs_responses, ld.report_stations, day_start_seconds(start), day_start_seconds(end))
+
+
+def freezing_spell_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken spell of freezing hours at a reporting station, with the stops and routes it affects."""
+    return freezing_spells(allow_listed_readings(spark, root), Derived(spark, root).stop_station, Derived(spark, root).route_stop)
+
+
+def stop_temperature_fallback(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
+    """A temperature for every located stop and hour of a day, from the nearest station that reported then."""
+    d = Derived(spark, root)
+    return hourly_nearest(d.landed.feed_stops, d.station_dim, allow_listed_readings(spark, root, day, next_day(day)))

@@ -50,6 +50,10 @@ CASES = [
     ("stops_without_readings", report_jobs.stops_without_readings, sql.STOPS_WITHOUT_READINGS_SQL),
     ("daily_load_summary", report_jobs.daily_load_summary, sql.DAILY_LOAD_SUMMARY_SQL),
     ("fact_calendar_enrichment", report_jobs.fact_calendar_enrichment, sql.FACT_CALENDAR_ENRICHMENT_SQL),
+    ("observation_refetch_plan", weather_jobs.observation_refetch_plan, sql.OBSERVATION_REFETCH_PLAN_SQL),
+    ("freezing_spell_report", weather_jobs.freezing_spell_report, sql.FREEZING_SPELL_REPORT_SQL),
+    ("stop_temperature_fallback", weather_jobs.stop_temperature_fallback, sql.STOP_TEMPERATURE_FALLBACK_SQL),
+    ("trip_temperature_profile", report_jobs.trip_temperature_profile, sql.TRIP_TEMPERATURE_PROFILE_SQL),
     ("daily_fact_load", warehouse_jobs.daily_fact_load, sql.DAILY_FACT_LOAD_SQL),
     ("fact_history_backfill", warehouse_jobs.fact_history_backfill, sql.FACT_ROWS_SQL),
 ]
