@@ -365,13 +365,13 @@ class Warehouse:
             for rows in kept.values():
                 rows.unpersist()
 
-    def numbered_pairs(self) -> DataFrame:
-        """The stop-station bridge with ``pair_rank``, the pair's part in the ``skey`` of its facts.
+    def numbered_pairs(self, bridge: DataFrame | None = None) -> DataFrame:
+        """The stop-station bridge (by default the stored one) with ``pair_rank``, the pair's part in the ``skey`` of its facts.
 
         A pair is numbered once, when a load first meets it. Its number and so its facts' keys
         stay the same when stops or stations join or leave the feed.
         """
-        bridge = self.table("bridge_stop_station")
+        bridge = self.table("bridge_stop_station") if bridge is None else bridge
         known = self.table("pair_number")
         new = bridge.join(known, ["bkey", "sourceid"], "left_anti")
         if not new.isEmpty():
@@ -472,6 +472,43 @@ class Warehouse:
                 self.write("stg_reading", self.staged_readings(inputs, last_day, next_day(last_day)))
         return self.table("fact_temperature")
 
+    def refresh_feed(self, inputs: Inputs, days_per_write: int = 15) -> DataFrame:
+        """Apply a new release of the transit feed: stops, routes, bridges, and the facts that depend on them.
+
+        Facts of stop-station pairs that no longer exist go, and new pairs get the history of every loaded
+        day. Only their facts are computed; all others are kept with their keys. Stations and calendars stay as
+        they are. The stop-station bridge is replaced last, so a run that stops in between is made up for
+        by the next one, and applying the same feed again changes no fact.
+        Returns the facts with ``added``, true for those that this run brought in.
+        """
+        stops = inputs.feed_stops
+        new_bridge = materialize(stop_station_bridge(nearest_station(stops, self.table("dim_station"))))
+        old_bridge = materialize(self.table("bridge_stop_station"))
+        pair = ["bkey", "sourceid"]
+        gone = materialize(old_bridge.join(new_bridge, pair, "left_anti"))
+        new = materialize(new_bridge.join(old_bridge, pair, "left_anti"))
+        self._replace_tables({
+            "dim_stop": stop_dimension(stops), "dim_route": route_dimension(inputs.feed_routes),
+            "bridge_route_stop": route_stop_bridge(inputs.feed_stop_times, inputs.feed_trips, stops),
+        })
+        days = [] if gone.isEmpty() and new.isEmpty() else sorted(self.loaded_days())
+        numbered = self.numbered_pairs(new) if days else None
+        for group in (days[i : i + days_per_write] for i in range(0, len(days), days_per_write)):
+            self._exchange_pairs(inputs, group, gone.unionByName(new), numbered)
+        self._replace_tables({"bridge_stop_station": new_bridge})
+        added = new.select("bkey", F.col("sourceid").alias("weatherskey"), F.lit(True).alias("added"))
+        return self.table("fact_temperature").join(added, ["bkey", "weatherskey"], "left").select(
+            *FACT_COLUMNS, F.coalesce("added", F.lit(False)).alias("added")
+        )
+
+    def _exchange_pairs(self, inputs: Inputs, days: list[int], out: DataFrame, numbered: DataFrame) -> None:
+        """On some loaded days, drop the facts of the pairs ``out`` and compute those of the pairs ``numbered``."""
+        stored = self.table("fact_temperature").where(F.col("kdate").isin(days))
+        kept = stored.join(out.withColumnRenamed("sourceid", "weatherskey"), ["bkey", "weatherskey"], "left_anti")
+        readings = self.staged_readings(inputs, days[0], next_day(days[-1])).where(F.col("datek").isin(days))
+        facts = kept.unionByName(fact_rows(readings.join(numbered, "sourceid", "left_semi"), numbered))
+        self.replace_days(self._checked_facts(facts, cut=True), days)
+
     def merge_facts(self, incoming: DataFrame) -> DataFrame:
         """Upsert fact rows on the natural key: update temperatures, insert new keys.
 

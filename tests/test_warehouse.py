@@ -191,3 +191,50 @@ def test_single_tables_and_rejects_are_stored(spark, small):
     rejects = weather_jobs.rejected_responses(spark, small.root)
     failed = small.obs_responses.where("status_code <> 200 or error is not null")
     assert rejects.count() == failed.count() > 0
+
+
+def _older(inputs):
+    """The same inputs with a feed that lacks some stops, names others differently and places some elsewhere."""
+    stop = F.col("stop_id")
+    return replace(inputs, feed_stops=inputs.feed_stops.where(~stop.endswith("3")).withColumns({
+        "stop_name": F.when(stop.endswith("7"), F.concat("stop_name", F.lit(" old"))).otherwise(F.col("stop_name")),
+        "stop_lat": F.when(stop.endswith("5"), F.col("stop_lat") + 0.5).otherwise(F.col("stop_lat")),
+    }))
+
+
+def test_a_new_feed_changes_only_the_facts_of_changed_pairs(spark, scratch, small, monkeypatch):
+    wh = _warehouse(spark, scratch)
+    inputs = inputs_from(small)
+    wh.bootstrap(_older(inputs))
+    wh.backfill(_older(inputs), 20250314, 20250317)
+    key = ["bkey", "weatherskey", "kdate", "ktime"]
+    before = {tuple(r[k] for k in key): r["skey"] for r in wh.table("fact_temperature").collect()}
+    calendars = normalize(wh.table("dim_station").collect())
+
+    # The run stops after half of the days; the next one makes up for it.
+    exchange, calls = Warehouse._exchange_pairs, []
+
+    def stopping(self, *args):
+        if calls:
+            raise InterruptedError
+        calls.append(1)
+        exchange(self, *args)
+
+    monkeypatch.setattr(Warehouse, "_exchange_pairs", stopping)
+    with pytest.raises(InterruptedError):
+        wh.refresh_feed(inputs, days_per_write=2)
+    monkeypatch.setattr(Warehouse, "_exchange_pairs", exchange)
+    after = wh.refresh_feed(inputs, days_per_write=2).collect()
+
+    fresh = _warehouse(spark, scratch)
+    fresh.bootstrap(inputs)
+    fresh.backfill(inputs, 20250314, 20250317)
+    plain = [*key, "temperatur"]
+    assert normalize([[r[c] for c in plain] for r in after]) == normalize(fresh.table("fact_temperature").select(*plain).collect())
+    assert len({r["skey"] for r in after}) == len(after)
+    kept = {tuple(r[k] for k in key): r["skey"] for r in after if not r["added"]}
+    assert kept and kept.items() <= before.items() and len(kept) < len(after)
+    assert not {tuple(r[k] for k in key) for r in after if r["added"]} & set(before)
+    assert normalize(wh.table("dim_station").collect()) == calendars
+    stored = _facts(wh)
+    assert wh.refresh_feed(inputs).where("added").count() == 0 and _facts(wh) == stored
