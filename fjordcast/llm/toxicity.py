@@ -30,6 +30,8 @@ MOST_LABELLED = 20_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 #: A stem occurs in this share of the toxic documents at least, and so much likelier than in others.
 LEAST_SHARE, LEAST_DOCUMENTS, LEAST_LOG_ODDS = 0.01, 3, 3.0
+#: A stem gives way to a longer one that has this share of its toxic documents, so that it fits no other words.
+AS_FREQUENT = 0.9
 #: A stem this many times as frequent as the least is kept even if others explain its texts.
 FREQUENT = 3
 #: Weight of a threat, in the unit of the learned log odds, before labelled documents show another one,
@@ -211,11 +213,15 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float],
         .orderBy("length", "stem")
         .collect()
     )
+    candidates = {(r["stem"] % (1 << 64)).to_bytes(8, "big")[-r["length"] :]: (r["documents"], r["odds"]) for r in found}
+    given_way = {
+        stem[:k] for stem, (documents, _) in candidates.items() for k in range(1, len(stem))
+        if stem[:k] in candidates and documents >= AS_FREQUENT * candidates[stem[:k]][0]
+    }
     stems: dict[bytes, float] = {}
-    for row in found:
-        stem = (row["stem"] % (1 << 64)).to_bytes(8, "big")[-row["length"] :]
-        if not any(stem[:k] in stems for k in range(1, len(stem))):
-            stems[stem] = row["odds"]
+    for stem, (_, weight) in candidates.items():  # shorter ones come first
+        if stem not in given_way and not any(stem[:k] in stems for k in range(1, len(stem))):
+            stems[stem] = weight
     names, weights = list(stems), list(stems.values())
     toxic = texts.where("toxic = 1").select("text").mapInArrow(lambda rows: find_stems(rows, names), "found array<int>")
     chosen = covering([set(r["found"]) for r in toxic.collect()], weights, least)
