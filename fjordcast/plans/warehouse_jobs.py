@@ -15,6 +15,7 @@ from fjordcast.operators.quality import late_reading_corrections
 from fjordcast.plans.derived import LAST_LOAD_DAY, PERIOD_START, REPORT_DAY
 from fjordcast.plans.warehouse import WAREHOUSE_TABLES, Inputs, Warehouse, inputs_from, next_day
 from fjordcast.session import run_folder
+from fjordcast.sources.bulk_text import export_tables
 from fjordcast.sources.landed import Landed
 
 
@@ -110,3 +111,9 @@ def warehouse_column_check(spark: SparkSession, root: str) -> DataFrame:
     """Required values, text widths and integer castability over a fully loaded warehouse."""
     wh, ld = built_warehouse(spark, root, "columns")
     return wh.column_violations(ld.feed_stops, ld.feed_routes)
+
+
+def mart_bulk_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export a fully loaded warehouse as text files for a relational database, checked by reading them back."""
+    wh, _ = built_warehouse(spark, root, "export")
+    return export_tables(spark, {table: wh.table(table) for table in WAREHOUSE_TABLES}, f"{wh.root}/export")
