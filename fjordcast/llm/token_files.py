@@ -114,8 +114,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
 def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
     """All records of the files that ``parts`` lists: ids as little-endian 32-bit integers."""
-
-    return parts.repartition(F.col("part")).mapInArrow(lambda rows: read_parts(rows, folder), RECORDS)
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "part").mapInArrow(lambda rows: read_parts(rows, folder), RECORDS)
 
 
 def read_parts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ SIGNS = np.array([b < 0x80 and not chr(b).isalnum() and b != 0x27 for b in range
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+#: From this length on a piece gets a digest, as unlike long pieces can share a polynomial's value.
+DIGESTED = 512
 #: Bytes of text whose words are hashed at a time.
 HASHED_BYTES = 1 << 19
 #: The longest table of powers so far, by base.
@@ -69,6 +72,12 @@ def piece_hashes(data: np.ndarray, start: np.ndarray, values: np.ndarray) -> np.
         sums = np.add.reduceat(values[part] * power_table(RADIX, len(part)), first)
         out[at:upto] = sums * power_table(RADIX_INVERSE, len(part))[first]
         at = upto
+    end = np.append(start[1:], len(data))
+    for i in np.flatnonzero(end - start >= DIGESTED).tolist():
+        piece = data[start[i] : end[i]]
+        piece = piece[values[piece] > 0]
+        if len(piece) >= DIGESTED:
+            out[i] = int.from_bytes(blake2b(piece.tobytes(), digest_size=8).digest(), "little")
     return out
 
 
