@@ -3,15 +3,16 @@
 Every level hashes candidates into square cells and joins each unresolved point with the
 3^d cells around its own, an equi-join rather than a cross join. A point is settled once
 its k-th best candidate is closer than any point outside that block can be; the rest move
-to a level with cells ``growth`` times wider. Once a cell spans the whole bounding box
-every block holds every candidate, so the search always ends with the exact answer.
-Dense areas settle on fine levels with few candidates; sparse ones climb.
+to a level with cells ``growth`` times wider. Dense areas settle on fine levels with few
+candidates. Points far from every candidate would need cells that hold most of them; these
+points instead descend from wide boxes of candidates to narrow ones and leave out the boxes
+that can't hold their nearest, so the search always ends with the exact answer.
 """
 
 from __future__ import annotations
 
 import itertools
-
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,66 @@ K_NEAREST_COLUMNS = ["stop_id", "rank", "sourceid", "distance"]
 _SAFETY = 1e-9
 #: An exact search ends in one last level once no more pairs than this are left to compare.
 FINISH_PAIRS = 2_000_000
+#: Levels of the grid before the points left descend through boxes instead, unless few are left.
+GRID_LEVELS = 2
+#: Parts that a box is split into along each axis, and the most levels of boxes.
+SPLIT, DEEPEST = 4, 10
+
+
+def near_pairs(
+    points: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    distance: Callable[[], Column],
+    bound: Callable[[Column], Column],
+    lo: Sequence[float],
+    span: float,
+    depth: int,
+    broadcast: bool,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Pairs (pid, cid, dist) that include the ``k`` nearest candidates of every point.
+
+    The square box of side ``span`` from ``lo`` on is split ``depth`` times. On each level one candidate
+    stands for each occupied box; a point leaves out the boxes that lie farther off than the k-th nearest of
+    these, and looks only into the parts of the others. The columns are those of :func:`grid_knn`.
+    """
+    dims = len(lo)
+    point_cols = points.columns
+    cells = [f"n{j}" for j in range(dims)]
+    side = F.lit(span * 1.001 / SPLIT**depth)
+    placed = candidates.withColumns({f"_d{j}": F.floor((F.col(f"q{j}") - F.lit(lo[j])) / side) for j in range(dims)})
+
+    def box(level: int) -> list[Column]:
+        return [F.floor(F.col(f"_d{j}") / F.lit(SPLIT ** (depth - level))) for j in range(dims)]
+
+    def sized(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if broadcast else df
+
+    corners = itertools.product(range(SPLIT), repeat=dims)
+    top = F.array(*[F.struct(*[F.lit(x).cast("long").alias(c) for c, x in zip(cells, corner)]) for corner in corners])
+    near = points.select("*", F.explode(top).alias("_b")).select(*point_cols, "_b.*")
+    rest = [c for c in candidates.columns if c not in within]
+    seen = Window.partitionBy("pid").orderBy("_seen").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for level in range(1, depth + 1):
+        parents = [c.alias(n) for c, n in zip(box(max(1, level - 1)), cells)]
+        own = [c.alias(f"_o{j}") for j, c in enumerate(box(level))]
+        boxes = placed.select(*within, *rest, *parents, *own).groupBy(*within, *cells, *[f"_o{j}" for j in range(dims)]).agg(
+            F.min(F.struct(*rest)).alias("_one"),
+            *[F.min(f"q{j}").alias(f"_min{j}") for j in range(dims)],
+            *[F.max(f"q{j}").alias(f"_max{j}") for j in range(dims)],
+        ).select("*", "_one.*")
+        gaps = [F.greatest(F.col(f"_min{j}") - F.col(f"p{j}"), F.col(f"p{j}") - F.col(f"_max{j}"), F.lit(0.0)) for j in range(dims)]
+        least = bound(F.sqrt(sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]))) * F.lit(1.0 - _SAFETY)
+        near = (
+            near.join(sized(boxes), [*cells, *within])
+            .select(*point_cols, *[F.col(f"_o{j}").alias(c) for j, c in enumerate(cells)], least.alias("_least"), distance().alias("_seen"))
+            .withColumn("_limit", F.nth_value("_seen", k).over(seen))
+            .where(F.col("_limit").isNull() | (F.col("_least") <= F.col("_limit")))
+            .select(*point_cols, *cells)
+        )
+    last = placed.select(*candidates.columns, *[F.col(f"_d{j}").alias(c) for j, c in enumerate(cells)])
+    return near.join(sized(last), [*cells, *within]).select("pid", "cid", distance().alias("dist"))
 
 
 def grid_knn(
@@ -52,8 +113,9 @@ def grid_knn(
 
     The first cell holds about one candidate where candidates are as dense as their middle
     90% (a few far-off points do not widen it). Without a tolerance, the points left are settled in
-    one exact last level once they make at most ``FINISH_PAIRS`` pairs with the candidates; this
-    saves levels and changes no result. With one, every point settles by the same rule.
+    one exact last step once they make at most ``FINISH_PAIRS`` pairs with the candidates, or after
+    ``GRID_LEVELS`` levels; this saves levels and changes no result. With one, every point settles by the
+    same rule. More pairs than that are never formed there: :func:`near_pairs` finds those that matter.
 
     When the counted candidates are at most ``broadcast_rows`` they are broadcast, so the
     probes are never shuffled and a wide cell (on the last level a single one) cannot gather
@@ -91,11 +153,13 @@ def grid_knn(
             for off in itertools.product((-1, 0, 1), repeat=dims)
         ]
     )
+    depth = min(DEEPEST, max(1, math.ceil(math.log(span / cell, SPLIT))))
     point_cols = points.columns
     pending = points
     settled: list[DataFrame] = []
     while True:
-        final = cell >= span or (tolerance == 0 and n_pending * n_cand <= FINISH_PAIRS)
+        few = n_pending * n_cand <= FINISH_PAIRS
+        final = cell >= span or (tolerance == 0 and (few or len(settled) >= GRID_LEVELS))
         if final:
             cell = span * 1.001
         c = F.lit(cell)
@@ -111,6 +175,8 @@ def grid_knn(
         pairs = probes.join(keyed, [*(f"n{j}" for j in range(dims)), *within]).select(
             "pid", "cid", "_bound", distance().alias("dist")
         )
+        if final and not few:
+            pairs = near_pairs(pending, candidates, k, distance, bound, lo, span, depth, n_cand <= broadcast_rows, within)
         by_point = Window.partitionBy("pid").orderBy("dist", "cid")
         per_point = Window.partitionBy("pid")
         top = (

@@ -42,6 +42,26 @@ def _brute(stops, stations, k, dist):
     return out
 
 
+def test_far_off_stops_meet_few_stations(spark, monkeypatch):
+    """Stops far from a dense cluster of stations find the nearest without meeting most of them."""
+    rng = random.Random(5)
+    stations = [(f"SN{i}", rng.uniform(0, 10), rng.uniform(0, 10)) for i in range(1500)]
+    stops = [(f"Q:{i}", f"S{i}", rng.uniform(50, 70), rng.uniform(-80, 90)) for i in range(2000)]
+    stops += [(f"Q:near{i}", "S", rng.uniform(0, 10), rng.uniform(0, 10)) for i in range(200)]
+    formed, search = [], spatial.near_pairs
+
+    def counted(*args, **kwargs):
+        formed.append(search(*args, **kwargs))
+        return formed[-1]
+
+    monkeypatch.setattr(spatial, "near_pairs", counted)
+    pdf = spark.createDataFrame(stops, "stop_id string, stop_name string, stop_lat double, stop_lon double")
+    sdim = spark.createDataFrame(stations, "weatherskey string, latitude double, longitude double")
+    found = {r["pid"]: r["cid"] for r in spatial.planar_knn(pdf, sdim, 1).collect()}
+    assert found == {stop: best[0][1] for stop, best in _brute(stops, stations, 1, _sq).items()}
+    assert 2000 <= sum(pairs.count() for pairs in formed) < 2000 * 1500 / 20
+
+
 def _sq(lat, lon, qlat, qlon):
     return (lat - qlat) * (lat - qlat) + (lon - qlon) * (lon - qlon)
 
