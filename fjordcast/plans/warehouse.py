@@ -54,7 +54,7 @@ TABLE_SCHEMAS = {
     "stg_reading": "sourceid string, timek int, datek int, value double, unit string",
     "fact_temperature": "skey bigint, bkey string, weatherskey string, ktime int, kdate int, temperatur double",
 }
-PARTITION_COLUMNS = {"fact_temperature": "kdate"}
+PARTITION_COLUMNS = {"fact_temperature": "kdate", "stg_reading": "datek"}
 # What loads keep for themselves, beside the staging table.
 SUPPORT_SCHEMAS = {
     "load_log": "datek int, loaded_at timestamp",
@@ -395,8 +395,7 @@ class Warehouse:
 
         The rows are stored (``cut``, when they were computed from the table about to be
         overwritten) or cached and counted first, so the checks read them instead of each
-        computing them again. All checks then run as one query that returns the number of
-        violations and the first one, never an unbounded list.
+        computing them again.
         """
         facts = facts.select(*FACT_COLUMNS)
         if cut:
@@ -404,6 +403,15 @@ class Warehouse:
         else:
             facts = reuse(facts)
             facts.count()
+        self.refuse_violations(facts)
+        return facts
+
+    def refuse_violations(self, facts: DataFrame) -> None:
+        """Raise :class:`LoadRejected` if these fact rows break a key among themselves or a reference.
+
+        All checks run as one query that returns the number of violations and the first one, never an
+        unbounded list.
+        """
         found = (
             checks.check_unique(facts, "fact_temperature", ["skey"])
             .unionByName(checks.check_unique(facts, "fact_temperature", ["bkey", "weatherskey", "ktime", "kdate"]))
@@ -418,7 +426,6 @@ class Warehouse:
         )
         if found["n"]:
             raise LoadRejected(f"facts break keys or references: {found['n']} violations, first {found['first']}")
-        return facts
 
     def _load_staged(self, staged: DataFrame, pairs: DataFrame, days: list[int]) -> None:
         self.write("stg_reading", staged)

@@ -1,22 +1,28 @@
 """GTFS feed archives: ZIP files of CSV text, read by header name into typed tables.
 
-A ZIP is not splittable, so each archive is read by one task (``binaryFile`` rows fanned
-out with ``mapInArrow``); archives are spread over tasks. Inside a task each member is
-parsed with Arrow's CSV reader, which accepts a byte-order mark and quoted line breaks.
-Columns are picked by header name, so their order in the file does not matter and extra
-columns are ignored; values stay text until Spark casts them to the declared types.
+A ZIP can't be split, so one task unpacks each archive, piece by piece, into shared storage. Pieces end
+where a record ends and start with their file's header, so Spark's CSV reader takes them apart in many tasks,
+quoted line breaks included. Files with different headers are read on their own and united by column
+name: their column order does not matter and extra columns are ignored. Values stay text until Spark
+casts them to the declared types.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjordcast.session import run_folder
+
+#: Bytes of a member that are unpacked at a time.
+PIECE_BYTES = 1 << 24
 # Declared column types of each feed table, in output order.
 FEED_SCHEMAS = {
     "stops": [
@@ -40,47 +46,69 @@ FEED_SCHEMAS = {
 }
 
 
-def _member_reader(table: str):
-    names = [n for n, _ in FEED_SCHEMAS[table]]
-    member = f"{table}.txt"
-    out_schema = pa.schema([(n, pa.string()) for n in names])
+def record_pieces(member: BinaryIO, size: int) -> Iterator[tuple[str, str]]:
+    """The header of a CSV file and, piece by piece, its records; a piece ends with a whole record."""
+    header, held = None, b""
+    while True:
+        block = member.read(size)
+        held += block
+        end = held.rfind(b"\n") if block else len(held)
+        while block and end >= 0 and held.count(b'"', 0, end) % 2:
+            # This line break is quoted: the one to cut at lies before the quote that opens.
+            end = held.rfind(b"\n", 0, held.rfind(b'"', 0, end))
+        if end >= 0:
+            piece, held = held[:end].decode("utf-8"), held[end + 1 :]
+            if header is None:
+                header, _, piece = piece.removeprefix("\ufeff").partition("\n")
+                header = header.rstrip("\r")
+            yield header, piece
+        if not block:
+            return
+
 
-    def read(batches):
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    if member not in archive.namelist():
+def unpack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row for each piece of the feed's tables: the table, a digest of its header, and the text."""
+    for batch in batches:
+        for content in batch.column("content"):
+            with zipfile.ZipFile(io.BytesIO(content.as_buffer())) as archive:
+                for table in FEED_SCHEMAS:
+                    if f"{table}.txt" not in archive.namelist():
                         continue
-                    raw = archive.read(member)
-                table_ = pacsv.read_csv(
-                    io.BytesIO(raw),
-                    read_options=pacsv.ReadOptions(encoding="utf8", block_size=1 << 24),
-                    parse_options=pacsv.ParseOptions(newlines_in_values=True),
-                    convert_options=pacsv.ConvertOptions(
-                        column_types={n: pa.string() for n in names},
-                        include_columns=names,
-                        include_missing_columns=True,
-                        strings_can_be_null=True,
-                        quoted_strings_can_be_null=False,
-                        null_values=[""],
-                    ),
-                )
-                yield from table_.select(names).cast(out_schema).to_batches()
-
-    return read, ", ".join(f"{n} string" for n in names)
-
-
-def read_feed_table(spark: SparkSession, archives: str, table: str) -> DataFrame:
-    """One feed table from every archive matching ``archives``, cast to its declared types."""
-    read, schema = _member_reader(table)
-    raw = spark.read.format("binaryFile").load(archives).select("content")
-    text = raw.mapInArrow(read, schema)
-    return text.select(*[F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n) for n, t in FEED_SCHEMAS[table]])
-
-
-def read_feed(spark: SparkSession, archives: str) -> dict[str, DataFrame]:
-    """All four feed tables (stops, routes, trips, stop_times) from the archives."""
-    return {t: read_feed_table(spark, archives, t) for t in FEED_SCHEMAS}
+                    with archive.open(f"{table}.txt") as member:
+                        for header, piece in record_pieces(member, size):
+                            layout = hashlib.sha256(header.encode()).hexdigest()[:16]
+                            yield pa.RecordBatch.from_pydict({"table": [table], "layout": [layout], "text": [f"{header}\n{piece}"]})
+
+
+def _layouts(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """The folders of one table's pieces, one for each header."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/table={table}/layout=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().toString() for status in found or []]
+
+
+def _read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    fields = FEED_SCHEMAS[table]
+    out = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in fields))
+    for path in _layouts(spark, folder, table):
+        # The sign for null is one that no text has, so that quoted empty fields aren't taken for it.
+        text = spark.read.options(header=True, multiLine=True, escape='"', nullValue="\0").csv(path)
+        columns = [F.col(f"`{n}`") if n in text.columns else F.lit(None).cast("string") for n, _ in fields]
+        out = out.unionByName(text.select(*[c.try_cast(t).alias(n) for c, (n, t) in zip(columns, fields)]))
+    return out
+
+
+def read_feed(spark: SparkSession, archives: str, piece_bytes: int = PIECE_BYTES) -> dict[str, DataFrame]:
+    """The feed tables (stops, routes, trips, stop_times) of every archive matching ``archives``.
+
+    Empty fields are null, quoted empty ones are empty text. A column that a file lacks is null, and a
+    table that no archive has is empty. An archive is at most 2 GB, packed.
+    """
+    folder = run_folder(spark, "feed")
+    packed = spark.read.format("binaryFile").load(archives).select("content")
+    pieces = packed.mapInArrow(lambda rows: unpack(rows, piece_bytes), "table string, layout string, text string")
+    pieces.write.option("maxRecordsPerFile", 1).partitionBy("table", "layout").text(folder)
+    return {table: _read_table(spark, folder, table) for table in FEED_SCHEMAS}
 
 
 def feed_row_counts(feed: dict[str, DataFrame]) -> DataFrame:

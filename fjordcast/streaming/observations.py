@@ -6,13 +6,15 @@ declared schemas, and every micro-batch is merged into stored tables inside
 partitions a batch touched), so a batch replayed after a failure, a restart from the
 checkpoint, or a response landing a second time leaves the tables as they were. Facts, route
 maxima and windows follow from what is stored for the keys of a batch, not from what the batch
-itself added, so a replay makes up for any of them that a failure left out. Responses
+itself added, so a replay makes up for any of them that a failure left out. A merge reads only the
+stored partitions of the days that its batch has, so its cost doesn't grow with the history, and facts
+that break a key or a reference stop the batch before anything of them is written. Responses
 land in ``response_id`` order, so the first reading kept for a key is never replaced.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,14 @@ WINDOW_SCHEMA = (
 )
 
 
+def on_days(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
+    """The rows of a table partitioned by ``day`` whose day also occurs in ``batch``.
+
+    The days, one number for each day of a batch, are put into the filter, so that other partitions aren't read.
+    """
+    return stored.where(F.col(day).isin([r[0] for r in batch.select(day).distinct().collect()]))
+
+
 @dataclass
 class FactFanout:
     """What the continuous fact load needs: the allow-list and the ranked stop-station pairs."""
@@ -57,7 +67,6 @@ class StreamPlan:
     late_limit_hours: float | None = None
     facts: FactFanout | None = None
     hourly_windows: bool = False
-    state: dict = field(default_factory=dict)
 
 
 class ObservationStream:
@@ -144,22 +153,22 @@ class ObservationStream:
         else:
             good = obs.good_observations(items)
         first = materialize(obs.first_in_payload_order(good, obs.READING_KEY, ["value", "unit"]))
-        known = self.wh.table("stg_reading").select(*obs.READING_KEY)
+        known = on_days(self.wh.table("stg_reading"), first, "datek").select(*obs.READING_KEY)
         new = materialize(first.join(known, obs.READING_KEY, "left_anti").select(*obs.READING_COLUMNS))
         self.wh.write("stg_reading", new, mode="append")
-        return self.wh.table("stg_reading").join(first.select(*obs.READING_KEY), obs.READING_KEY, "left_semi")
+        return on_days(self.wh.table("stg_reading"), first, "datek").join(first.select(*obs.READING_KEY), obs.READING_KEY, "left_semi")
 
     def _merge_facts(self, readings: DataFrame) -> None:
         """Insert the facts of these readings that are absent, then recompute the maxima of their days."""
         fan = self.plan.facts
         staged = obs.allow_listed(readings, fan.report_stations)
         facts = materialize(fact_rows(staged, fan.pairs))
-        known = self.wh.table("fact_temperature").select(*FACT_KEY)
+        known = on_days(self.wh.table("fact_temperature"), facts, "kdate")
         new = materialize(facts.join(known, FACT_KEY, "left_anti").select(*FACT_COLUMNS))
+        self.wh.refuse_violations(known.unionByName(new))
         self.wh.write("fact_temperature", new, mode="append")
         if fan.route_stop is not None and fan.route_dim is not None:
-            days = facts.select("kdate").distinct()
-            touched = self.wh.table("fact_temperature").join(days, "kdate", "left_semi")
+            touched = on_days(self.wh.table("fact_temperature"), facts, "kdate")
             maxima = materialize(route_daily_max(touched, fan.route_stop, fan.route_dim))
             self._replace_partitions("route_daily_max", maxima, "kdate")
 
@@ -180,11 +189,10 @@ class ObservationStream:
             F.col("f.value").alias("value"), F.col("f.response_id").alias("response_id"),
             F.col("f.item_pos").alias("item_pos"), F.col("f.obs_pos").alias("obs_pos"),
         ).where(F.col("window_epoch").isNotNull()))
-        known = self.state("first_measure", FIRST_MEASURE_SCHEMA).select("sensor_id", "referenceTime")
+        known = on_days(self.state("first_measure", FIRST_MEASURE_SCHEMA), keyed, "datek").select("sensor_id", "referenceTime")
         new = materialize(keyed.join(known, ["sensor_id", "referenceTime"], "left_anti"))
         new.write.mode("append").partitionBy("datek").parquet(self.path("first_measure"))
-        days = keyed.select("datek").distinct()
-        stored = self.state("first_measure", FIRST_MEASURE_SCHEMA).join(days, "datek", "left_semi")
+        stored = on_days(self.state("first_measure", FIRST_MEASURE_SCHEMA), keyed, "datek")
         windows = stored.groupBy("sourceid", "window_epoch", "datek").agg(
             F.count(F.lit(1)).alias("observations"),
             F.min("value").alias("min_value"),

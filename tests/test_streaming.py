@@ -13,7 +13,7 @@ from fjordcast.operators.facts import FACT_COLUMNS, fact_rows
 from fjordcast.operators.reports import route_daily_max
 from fjordcast.plans.warehouse import Warehouse, inputs_from
 from fjordcast.sources.landed import Landed
-from fjordcast.streaming.observations import FactFanout, ObservationStream, StreamPlan
+from fjordcast.streaming.observations import FactFanout, ObservationStream, StreamPlan, on_days
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,31 @@ def test_late_observations_count_once(spark, scratch, small):
         expected[station, day] = expected.get((station, day), 0) + 1
     assert expected
     assert {(r[0], r[1]): r[2] for r in stream.late_counts().collect()} == expected
+
+
+def test_facts_without_a_stop_end_the_batch(spark, scratch, small):
+    """A stop-station pair whose stop isn't in the warehouse: its facts are refused and none is stored."""
+
+    def plan(wh):
+        wh.bootstrap(inputs_from(small))
+        pairs = wh.numbered_pairs()
+        lost = pairs.dropDuplicates(["sourceid"]).withColumns({"bkey": F.lit("no such stop"), "pair_rank": F.col("pair_rank") + 10**6})
+        return StreamPlan(facts=FactFanout(small.report_stations, pairs.unionByName(lost)))
+
+    stream = _stream(spark, scratch, small, plan)
+    _land(stream, small)
+    with pytest.raises(Exception, match="break keys or references.*no such stop"):
+        stream.run_available()
+    assert stream.readings().count() > 0
+    assert stream.facts().count() == 0
+
+
+def test_merges_read_only_the_days_of_a_batch(spark, scratch, small):
+    stream = _stream(spark, scratch, small, lambda wh: StreamPlan())
+    rows = [("SN1", 5, day, 1.0, "degC") for day in (20250301, 20250302, 20250303)]
+    readings = spark.createDataFrame(rows, "sourceid string, timek int, datek int, value double, unit string")
+    stream.wh.write("stg_reading", readings)
+    known = on_days(stream.wh.table("stg_reading"), readings.where("datek = 20250302"), "datek")
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "20250302" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert len(known.inputFiles()) >= 1 and [r["datek"] for r in known.collect()] == [20250302]
