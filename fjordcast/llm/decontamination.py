@@ -56,13 +56,20 @@ class Postings:
         self.place = np.array([p for w in words for p in entries[w]])
         self.weight = np.array([x for w in words for x in entries[w].values()])
 
-    def scores(self, query: np.ndarray, word: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    def scores(
+        self, query: np.ndarray, word: np.ndarray, places: int, blocks: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Total weight per query and place, from the distinct words of each query, as key and sum.
 
-        A key is the query's number times ``places`` plus the place.
+        A key is the query's number times ``places`` plus the place. If ``blocks`` lists keys of queries and
+        blocks of places, places in other blocks are skipped.
         """
         at = ragged(self.start[word], self.size[word])
-        keys = np.repeat(query, self.size[word]) * places + self.place[at]
+        owner = np.repeat(query, self.size[word])
+        if blocks is not None:
+            inside = np.isin(owner * -(-places // BLOCK_ITEMS) + self.place[at] // BLOCK_ITEMS, blocks)
+            at, owner = at[inside], owner[inside]
+        keys = owner * places + self.place[at]
         order = np.argsort(keys, kind="stable")
         keys, weight = keys[order], self.weight[at][order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
@@ -150,7 +157,7 @@ def retrieve(index: Index, query: np.ndarray, word: np.ndarray) -> tuple[np.ndar
     """Query, item and score wherever an item's score reaches the threshold.
 
     ``query`` and ``word`` list the distinct words of all queries. Queries whose words can't reach
-    the threshold go first, then those that reach it in no block of items.
+    the threshold go first, then, for each query, the blocks of items in which it can't reach it.
     """
     least = LEAST_SCORE - 1e-9
     hopeful = np.bincount(query, index.highest[word]) >= least
@@ -159,7 +166,7 @@ def retrieve(index: Index, query: np.ndarray, word: np.ndarray) -> tuple[np.ndar
     keys, bound = index.blocks.scores(query, word, blocks)
     open_blocks = keys[bound >= least]
     some = np.isin(query, open_blocks // blocks)
-    keys, score = index.items.scores(query[some], word[some], len(index.ids))
+    keys, score = index.items.scores(query[some], word[some], len(index.ids), open_blocks)
     found = score >= least
     return keys[found] // len(index.ids), keys[found] % len(index.ids), score[found]
 
