@@ -13,6 +13,17 @@ from fjordcast.llm import bpe, content_sort, decontamination, similar_sets, toxi
 from fjordcast.llm.stored import stored
 
 
+def document_key() -> F.Column:
+    """What tells documents apart: the doc_id or, where it is null, a large number drawn from the text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text").bitwiseAND(F.lit((1 << 63) - 1)))
+
+
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose key isn't a ``doc_id`` of ``found``."""
+    gone = found.select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, document_key() == gone["gone"], "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below one half; empty texts stay."""
     stems, prior = toxicity.learn_stems(docs, toxicity.training_labels(spark, folder))
@@ -26,15 +37,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the smallest id, of each group that similar five-word shingles link."""
-    classes = similar_sets.similar_documents(docs, n=5, percent=80)
-    dropped = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    classes = similar_sets.similar_documents(docs.select(document_key().alias("doc_id"), "text"), n=5, percent=80)
+    return without(docs, classes.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item in their text."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    return without(docs, decontamination.contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
