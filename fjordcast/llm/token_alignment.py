@@ -33,6 +33,8 @@ from fjordcast.llm.words import mix, piece_hashes, slices, text_buffers
 
 #: Bytes of text that are encoded at a time, and that make a chunk.
 ENCODED_BYTES, CHUNK_BYTES = 1 << 19, 1 << 21
+#: Chunks in a stored file, and so in memory at once while the file is written or read.
+CHUNKS_PER_FILE = 4
 CHUNKS = (
     "chunk long, docs array<long>, sizes binary, windows binary, "
     "ids_a binary, lengths_a binary, ids_b binary"
@@ -304,7 +306,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     tokens = vocabulary_bytes(json.loads(byte_level)), piece_bytes(SentencePieceProcessor(model_proto=pieces))
     sizes = [np.array([len(t) for t in own]) for own in tokens]
     files = session.sparkContext.broadcast((byte_level, pieces))
-    chunks = stored(docs.select("doc_id", "text").mapInArrow(lambda rows: chunk_windows(rows, aligner(*files.value)), CHUNKS), "windows")
+    chunks = stored(docs.select("doc_id", "text").mapInArrow(lambda rows: chunk_windows(rows, aligner(*files.value)), CHUNKS), "windows", CHUNKS_PER_FILE)
     asked = chunks.drop("docs", "sizes").mapInArrow(lambda rows: ask_counts(rows, blocks, sizes), ASKED)
     counted = asked.repartitionById(blocks, F.col("block")).mapInArrow(lambda rows: answer_counts(rows, len(sizes[0])), ANSWERS)
     answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("pairs", "counts", "best")).alias("answers"))
