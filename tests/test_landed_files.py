@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import uuid
 import zipfile
@@ -73,3 +74,16 @@ def test_documents_of_several_files_unite(spark, scratch):
     places = rows.select("response_id", "item_pos", "obs_pos", "value").collect()
     assert sorted(map(tuple, places)) == [(7, i, j, -3.5) for i in (0, 1) for j in (0, 1)]
     assert [tuple(r) for r in rejected.collect()] == [(8, "SN9", 412, "No data", "None found")]
+
+
+def test_contents_of_documents_stay_where_they_are_read(spark, scratch):
+    """Packed documents below a folder are read, and only the places of copies move between tasks."""
+    folder = Path(scratch) / f"packed-{uuid.uuid4().hex}"
+    item = {"sourceId": "SN1:0", "referenceTime": "2025-03-01T05:00:00.000Z", "observations": [{"value": 1.5}]}
+    for name in ("a/1.json.gz", "a/2.json.gz", "b/2.json.gz"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(json.dumps({"data": [item]}, indent=1).encode()))
+    manifest = spark.createDataFrame([], "response_id long, requested_sources string, status_code int")
+    rows, _ = json_documents.read_observation_documents(spark, f"{folder}/*", manifest)
+    assert sorted(r["response_id"] for r in rows.collect()) == [1, 2]
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
