@@ -22,10 +22,19 @@ def ranked_pairs(stop_station: DataFrame) -> DataFrame:
     return with_global_rank(stop_station.select("bkey", "sourceid"), ["bkey", "sourceid"], "pair_rank")
 
 
+def hour_slot(kdate: Column, ktime: Column) -> Column:
+    """The number of an hour in surrogate keys."""
+    return (kdate.cast("bigint") - F.lit(DATE_KEY_ORIGIN)) * F.lit(24) + ktime.cast("bigint")
+
+
 def surrogate_key(kdate: Column, ktime: Column, pair_rank: Column) -> Column:
     """A bigint that is unique per (pair, date, hour) and the same on every load of that row."""
-    slot = (kdate.cast("bigint") - F.lit(DATE_KEY_ORIGIN)) * F.lit(24) + ktime.cast("bigint")
-    return slot * F.lit(1 << PAIR_RANK_BITS) + pair_rank
+    return hour_slot(kdate, ktime) * F.lit(1 << PAIR_RANK_BITS) + pair_rank
+
+
+def rank_of_key(skey: Column) -> Column:
+    """The ``pair_rank`` in a surrogate key."""
+    return skey.bitwiseAND(F.lit((1 << PAIR_RANK_BITS) - 1))
 
 
 def fan_out(readings: DataFrame, pairs: DataFrame, broadcast_rows: int = 200_000, spread: int = 32) -> DataFrame:

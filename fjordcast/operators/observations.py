@@ -64,9 +64,16 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_items(items: DataFrame, responses: DataFrame) -> DataFrame:
-    """Items whose response was not rejected; a reject never contributes readings."""
-    return items.join(rejected_responses(responses).select("response_id"), "response_id", "left_anti")
+def accepted_items(items: DataFrame, responses: DataFrame, broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Items whose response was not rejected; a reject never contributes readings.
+
+    Up to ``broadcast_rows`` ids of rejects, counted first, are sent to every task, so the items with all
+    their observations aren't dealt out by response.
+    """
+    rejected = rejected_responses(responses).select("response_id")
+    if rejected.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        rejected = F.broadcast(rejected)
+    return items.join(rejected, "response_id", "left_anti")
 
 
 def _day_text(day: int) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fjordcast.operators import checks
 from fjordcast.operators import observations as obs
 from fjordcast.operators.calendars import DATE_COLUMNS, date_dimension, time_dimension
-from fjordcast.operators.facts import FACT_COLUMNS, FACT_KEY, fact_rows, ranked_pairs
+from fjordcast.operators.facts import FACT_COLUMNS, FACT_KEY, fact_rows, hour_slot, ranked_pairs
 from fjordcast.operators.spatial import nearest_station, stop_station_bridge
 from fjordcast.operators.stations import station_dimension
 from fjordcast.operators.transit import route_dimension, route_stop_bridge, stop_dimension
@@ -199,13 +199,16 @@ class Warehouse:
     # -- writes --------------------------------------------------------------------------
     @contextmanager
     def _partition_mode(self, mode: str):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = self.spark.conf.get(key)
-        self.spark.conf.set(key, mode)
+        """Write with this overwrite mode, and with a file open for each day of a task instead of sorting its rows by day."""
+        new = {"spark.sql.sources.partitionOverwriteMode": mode, "spark.sql.maxConcurrentOutputFileWriters": "32"}
+        old = {key: self.spark.conf.get(key) for key in new}
         try:
+            for key, value in new.items():
+                self.spark.conf.set(key, value)
             yield
         finally:
-            self.spark.conf.set(key, old)
+            for key, value in old.items():
+                self.spark.conf.set(key, value)
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite") -> None:
         """Replace (or append to) a whole table, matching columns by name."""
@@ -390,19 +393,9 @@ class Warehouse:
         items = obs.accepted_items(inputs.obs_items, inputs.obs_responses)
         return obs.allow_listed(obs.hourly_readings(items, start, end), inputs.report_stations)
 
-    def _checked_facts(self, facts: DataFrame, cut: bool = False) -> DataFrame:
-        """Keep ``facts`` for the write and refuse them if they break a key or a reference.
-
-        The rows are stored (``cut``, when they were computed from the table about to be
-        overwritten) or cached and counted first, so the checks read them instead of each
-        computing them again.
-        """
-        facts = facts.select(*FACT_COLUMNS)
-        if cut:
-            facts = materialize(facts)
-        else:
-            facts = reuse(facts)
-            facts.count()
+    def _checked_facts(self, facts: DataFrame) -> DataFrame:
+        """Store ``facts``, computed from the table about to be overwritten, and refuse them if they break a key or a reference."""
+        facts = materialize(facts.select(*FACT_COLUMNS))
         self.refuse_violations(facts)
         return facts
 
@@ -412,7 +405,7 @@ class Warehouse:
         All checks run as one query that returns the number of violations and the first one, never an
         unbounded list.
         """
-        found = (
+        self._refuse(
             checks.check_unique(facts, "fact_temperature", ["skey"])
             .unionByName(checks.check_unique(facts, "fact_temperature", ["bkey", "weatherskey", "ktime", "kdate"]))
             .select(F.concat_ws(" ", "table_name", "key_columns", "key_value").alias("v"))
@@ -421,17 +414,42 @@ class Warehouse:
                     F.concat_ws(" ", "child_table", "child_column", "value").alias("v")
                 )
             )
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("first"))
-            .collect()[0]
         )
+
+    @staticmethod
+    def _refuse(violations: DataFrame) -> None:
+        found = violations.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("first")).first()
         if found["n"]:
             raise LoadRejected(f"facts break keys or references: {found['n']} violations, first {found['first']}")
 
+    def refuse_unfit(self, readings: DataFrame, pairs: DataFrame) -> None:
+        """Raise :class:`LoadRejected` if the facts of these readings and pairs break a key or a reference.
+
+        A fact is one reading with one pair. So its values are those of the two, and a key can repeat only
+        where a station's hour, a pair or a pair's number does. The facts themselves, many times as
+        many rows, are looked at only then.
+        """
+        hours = readings.join(pairs.select("sourceid"), "sourceid", "left_semi").select(
+            "sourceid", "datek", "timek", hour_slot(F.col("datek"), F.col("timek")).alias("slot"))
+        met = pairs.join(readings.select("sourceid"), "sourceid", "left_semi")
+        repeated = [checks.check_unique(rows, "", key) for rows, key in (
+            (hours, ["sourceid", "slot"]), (met, ["bkey", "sourceid"]), (met, ["pair_rank"]))]
+        if any(not r.isEmpty() for r in repeated):
+            self.refuse_violations(fact_rows(readings, pairs).select(*FACT_COLUMNS))
+            return
+        values = met.select("bkey", F.col("sourceid").alias("weatherskey")).unionByName(
+            hours.select(F.col("timek").alias("ktime"), F.col("datek").alias("kdate")).distinct(), allowMissingColumns=True)
+        self._refuse(self.reference_violations({"fact_temperature": values}).select(
+            F.concat_ws(" ", "child_table", "child_column", "value").alias("v")))
+
     def _load_staged(self, staged: DataFrame, pairs: DataFrame, days: list[int]) -> None:
         self.write("stg_reading", staged)
-        facts = self._checked_facts(fact_rows(self.table("stg_reading"), pairs))
-        self.replace_days(facts, days)
-        facts.unpersist()
+        readings = self.table("stg_reading")
+        self.refuse_unfit(readings, pairs)
+        self.write_partitions("fact_temperature", fact_rows(readings, pairs))
+        met = readings.join(pairs.select("sourceid"), "sourceid", "left_semi")
+        filled = {r["datek"] for r in met.select("datek").distinct().collect()}
+        self.clear_days("fact_temperature", [d for d in days if d not in filled])
 
     def load_day(self, inputs: Inputs, day: int) -> DataFrame:
         """Stage one day's readings and replace that day's partition of the fact table.
@@ -514,7 +532,7 @@ class Warehouse:
         kept = stored.join(out.withColumnRenamed("sourceid", "weatherskey"), ["bkey", "weatherskey"], "left_anti")
         readings = self.staged_readings(inputs, days[0], next_day(days[-1])).where(F.col("datek").isin(days))
         facts = kept.unionByName(fact_rows(readings.join(numbered, "sourceid", "left_semi"), numbered))
-        self.replace_days(self._checked_facts(facts, cut=True), days)
+        self.replace_days(self._checked_facts(facts), days)
 
     def merge_facts(self, incoming: DataFrame) -> DataFrame:
         """Upsert fact rows on the natural key: update temperatures, insert new keys.
@@ -533,7 +551,7 @@ class Warehouse:
             *FACT_KEY,
             F.when(F.col("new_skey").isNotNull(), F.col("new_t")).otherwise(F.col("temperatur")).alias("temperatur"),
         )
-        self.write_partitions("fact_temperature", self._checked_facts(merged, cut=True))
+        self.write_partitions("fact_temperature", self._checked_facts(merged))
         return self.table("fact_temperature")
 
     def publish(self, url: str, mode: str = "overwrite", properties: dict | None = None,

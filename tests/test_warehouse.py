@@ -12,7 +12,7 @@ from conftest import normalize, sf_path
 from fjordcast.operators.facts import FACT_COLUMNS, fact_rows, fan_out
 from fjordcast.plans import feed_jobs, report_jobs, weather_jobs
 from fjordcast.plans.derived import Derived
-from fjordcast.plans.warehouse import WAREHOUSE_TABLES, Warehouse, inputs_from
+from fjordcast.plans.warehouse import WAREHOUSE_TABLES, LoadRejected, Warehouse, inputs_from
 from fjordcast.sources.landed import Landed
 
 
@@ -238,3 +238,17 @@ def test_a_new_feed_changes_only_the_facts_of_changed_pairs(spark, scratch, smal
     assert normalize(wh.table("dim_station").collect()) == calendars
     stored = _facts(wh)
     assert wh.refresh_feed(inputs).where("added").count() == 0 and _facts(wh) == stored
+
+
+def test_loads_check_readings_and_pairs_instead_of_all_facts(spark, scratch, small, monkeypatch):
+    wh = _warehouse(spark, scratch)
+    inputs = inputs_from(small)
+    wh.bootstrap(inputs)
+    looked, check = [], Warehouse.refuse_violations
+    monkeypatch.setattr(Warehouse, "refuse_violations", lambda self, facts: looked.append(1) or check(self, facts))
+    assert wh.load_day(inputs, 20250315).count() > 0 and not looked
+    readings, pairs = wh.table("stg_reading"), wh.numbered_pairs()
+    with pytest.raises(LoadRejected, match="fact_temperature"):
+        wh.refuse_unfit(readings.unionByName(readings), pairs)
+    with pytest.raises(LoadRejected, match="bkey no such stop"):
+        wh.refuse_unfit(readings, pairs.withColumn("bkey", F.concat(F.lit("no such stop"), "pair_rank")))
