@@ -9,7 +9,8 @@ maxima and windows follow from what is stored for the keys of a batch, not from
 itself added, so a replay makes up for any of them that a failure left out. A merge reads only the
 stored partitions of the days that its batch has, so its cost doesn't grow with the history, and facts
 that break a key or a reference stop the batch before anything of them is written. Responses
-land in ``response_id`` order, so the first reading kept for a key is never replaced.
+land in ``response_id`` order, so the first reading kept for a key is never replaced. A batch takes all
+files landed since the last one: tasks that land files side by side finish them in any order.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from fjordcast.functions.keys import hour_start_epoch, station_of_source
 from fjordcast.operators import observations as obs
-from fjordcast.operators.facts import FACT_COLUMNS, FACT_KEY, fact_rows
+from fjordcast.operators.facts import FACT_COLUMNS, FACT_KEY, fact_rows, rank_of_key
 from fjordcast.operators.quality import late_observation_flags
 from fjordcast.operators.reports import route_daily_max
 from fjordcast.plans.warehouse import Warehouse
@@ -74,11 +75,12 @@ class ObservationStream:
 
     ``landing/responses`` and ``landing/items`` hold Parquet files of the two tables as they
     land. Stream-only state lives in ``warehouse.root/stream``; progress in ``checkpoint``.
+    ``files_per_batch`` bounds a batch, for files that each follow on the one before.
     """
 
     def __init__(self, spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                  responses_schema: StructType, items_schema: StructType, plan: StreamPlan,
-                 files_per_batch: int = 1):
+                 files_per_batch: int | None = None):
         self.spark = spark
         self.landing = landing.rstrip("/")
         self.wh = warehouse
@@ -161,14 +163,22 @@ class ObservationStream:
     def _merge_facts(self, readings: DataFrame) -> None:
         """Insert the facts of these readings that are absent, then recompute the maxima of their days."""
         fan = self.plan.facts
-        staged = obs.allow_listed(readings, fan.report_stations)
-        facts = materialize(fact_rows(staged, fan.pairs))
-        known = on_days(self.wh.table("fact_temperature"), facts, "kdate")
-        new = materialize(facts.join(known, FACT_KEY, "left_anti").select(*FACT_COLUMNS))
-        self.wh.refuse_violations(known.unionByName(new))
-        self.wh.write("fact_temperature", new, mode="append")
+        staged = materialize(obs.allow_listed(readings, fan.report_stations))
+        self.wh.refuse_unfit(staged, fan.pairs)
+        dated = staged.select(F.col("datek").alias("kdate"))
+        stored = on_days(self.wh.table("fact_temperature"), dated, "kdate")
+        # A reading's facts are all there when they are as many as its station's pairs and have their numbers.
+        have = stored.groupBy(F.col("weatherskey").alias("sourceid"), F.col("kdate").alias("datek"), F.col("ktime").alias("timek")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(rank_of_key(F.col("skey"))).alias("ranks"))
+        due = fan.pairs.groupBy("sourceid").agg(F.count(F.lit(1)).alias("pairs"), F.sum("pair_rank").alias("due_ranks"))
+        lacking = materialize(staged.join(due, "sourceid").join(have, obs.READING_KEY, "left").where(
+            F.col("n").isNull() | (F.col("n") != F.col("pairs")) | (F.col("ranks") != F.col("due_ranks"))))
+        new = fact_rows(lacking, fan.pairs)
+        if not lacking.where("n > 0").isEmpty():
+            new = materialize(new.join(stored, FACT_KEY, "left_anti"))
+        self.wh.write("fact_temperature", new.select(*FACT_COLUMNS), mode="append")
         if fan.route_stop is not None and fan.route_dim is not None:
-            touched = on_days(self.wh.table("fact_temperature"), facts, "kdate")
+            touched = on_days(self.wh.table("fact_temperature"), dated, "kdate")
             maxima = materialize(route_daily_max(touched, fan.route_stop, fan.route_dim))
             self._replace_partitions("route_daily_max", maxima, "kdate")
 
@@ -205,6 +215,12 @@ class ObservationStream:
         self._replace_partitions("hourly_windows", materialize(windows), "datek")
 
     # -- running -------------------------------------------------------------------------
+    def _landed_stream(self, name: str, schema: StructType) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(f"{self.landing}/{name}")
+
     def run_available(self) -> None:
         """Process every file landed so far, then stop; a later call continues from the checkpoint."""
         self.wh.create()
@@ -213,11 +229,7 @@ class ObservationStream:
         self._ensure("route_daily_max", ROUTE_MAX_SCHEMA, "kdate")
         self._ensure("first_measure", FIRST_MEASURE_SCHEMA, "datek")
         self._ensure("hourly_windows", WINDOW_SCHEMA, "datek")
-        responses = (
-            self.spark.readStream.schema(self.responses_schema)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(f"{self.landing}/responses")
-        )
+        responses = self._landed_stream("responses", self.responses_schema)
         q1 = (
             responses.writeStream.foreachBatch(self._quarantine_batch)
             .option("checkpointLocation", f"{self.checkpoint}/responses")
@@ -225,11 +237,7 @@ class ObservationStream:
             .start()
         )
         q1.awaitTermination()
-        items = (
-            self.spark.readStream.schema(self.items_schema)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(f"{self.landing}/items")
-        )
+        items = self._landed_stream("items", self.items_schema)
         q2 = (
             items.writeStream.foreachBatch(self._items_batch)
             .option("checkpointLocation", f"{self.checkpoint}/items")

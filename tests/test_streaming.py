@@ -117,3 +117,19 @@ def test_merges_read_only_the_days_of_a_batch(spark, scratch, small):
     plan = known._jdf.queryExecution().executedPlan().toString()
     assert "20250302" in plan.split("PartitionFilters: ")[1].split("]")[0]
     assert len(known.inputFiles()) >= 1 and [r["datek"] for r in known.collect()] == [20250302]
+
+
+def test_files_landed_side_by_side_form_one_batch(spark, scratch, small):
+    """The file of a later response is the older one; the reading of the first response is kept all the same."""
+    stream = _stream(spark, scratch, small, lambda wh: StreamPlan())
+    good = small.obs_items.join(obs.good_observations(small.obs_items).select("response_id", "item_pos").limit(1),
+                                ["response_id", "item_pos"], "left_semi").select(*small.obs_items.columns)
+    value = obs.good_observations(good).first()["value"]
+    # Made up for the test: a later response with another value for the same hour.
+    other = F.transform("observations", lambda o: o.withField("value", o["value"] + 50))
+    later = good.withColumns({"response_id": F.lit(10**9).cast("long"), "observations": other})
+    small.obs_responses.coalesce(1).write.parquet(f"{stream.landing}/responses")
+    for rows in (later, good):
+        rows.coalesce(1).write.mode("append").parquet(f"{stream.landing}/items")
+    stream.run_available()
+    assert [r["value"] for r in stream.readings().collect()] == [value]
