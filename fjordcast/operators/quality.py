@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordcast.functions.keys import (
@@ -139,18 +139,25 @@ def sensor_disagreement(items: DataFrame) -> DataFrame:
 
 
 def refetch_conflicts(items: DataFrame) -> DataFrame:
-    """Measurements seen in several responses with differing values, first and last value shown."""
-    flat = obs.flatten_observations(items, ["elementId", "value", "level_value"]).where(is_present("value"))
+    """Measurements seen in several responses with differing values, first and last value shown.
+
+    Rows are dealt by measurement once. The row that leads its response is marked there, so that responses are
+    counted by a sum: two distinct counts side by side would copy every row and shuffle the copies.
+    """
     measure = ["sourceId", "referenceTime", "elementId", "level_value"]
+    flat = obs.flatten_observations(items, ["elementId", "value", "level_value"]).where(is_present("value")).repartition(*measure)
     per_response = flat.groupBy(*measure, "response_id", "value").agg(
         F.min(F.struct("item_pos", "obs_pos")).alias("pos")
     )
+    in_response = Window.partitionBy(*measure, "response_id").orderBy("pos")
+    leads = (F.row_number().over(in_response) == 1).cast("bigint")
     first_key = F.struct("response_id", F.col("pos.item_pos"), F.col("pos.obs_pos"))
     last_key = F.struct((-F.col("response_id")).alias("r"), F.col("pos.item_pos"), F.col("pos.obs_pos"))
     return (
-        per_response.groupBy(*measure)
+        per_response.withColumn("_leads", leads)
+        .groupBy(*measure)
         .agg(
-            F.count_distinct("response_id").alias("response_count"),
+            F.sum("_leads").alias("response_count"),
             F.count_distinct("value").alias("value_count"),
             F.min_by("value", first_key).alias("first_value"),
             F.min_by("value", last_key).alias("last_value"),

@@ -184,3 +184,16 @@ def test_distance_bands_at_edges(spark):
     df = spark.createDataFrame([(0.0,), (4.999,), (5.0,), (99.9,), (100.0,), (1500.0,), (None,)], "km double")
     got = [r.band for r in df.select(spatial.distance_band(F.col("km")).alias("band")).collect()]
     assert got == ["0-5", "0-5", "5-10", "50-100", "100+", "100+", "none"]
+
+
+def test_conflicts_deal_rows_once(spark):
+    rows = [(1, 0, [(2.0, 1)]), (2, 0, [(2.0, 1)]), (3, 0, [(3.5, 1), (2.0, 1)]), (4, 1, [(1.0, 2)])]
+    items = spark.createDataFrame(
+        [(r, p, "SN1:0", "2025-03-01T00:00:00.000Z", [("air_temperature", v, (lev,)) for v, lev in o]) for r, p, o in rows],
+        "response_id bigint, item_pos int, sourceId string, referenceTime string, "
+        "observations array<struct<elementId: string, value: double, level: struct<value: int>>>",
+    )
+    found = quality.refetch_conflicts(items)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+    assert [tuple(r)[3:] for r in found.collect()] == [(1, 3, 2, 2.0, 3.5)]
