@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fjordcast.operators import observations as obs
-from fjordcast.operators.facts import fact_measures, fact_rows, ranked_pairs
+from fjordcast.operators.facts import fact_measures, fact_rows, hottest_hours, ranked_pairs
 from fjordcast.operators.spatial import nearest_station, stop_station_bridge
 from fjordcast.operators.stations import station_dimension
 from fjordcast.operators.transit import route_dimension, route_stop_bridge, stop_dimension
@@ -74,3 +74,12 @@ class Derived:
     def fact_values(self, first_day: int = PERIOD_START, last_day: int = LAST_LOAD_DAY) -> DataFrame:
         """The same fact rows without ``skey``: what the reports read."""
         return fact_measures(self.staged_readings(first_day, last_day + 1), self.stop_station)
+
+    def hottest_facts(self, first_day: int = PERIOD_START, last_day: int = LAST_LOAD_DAY) -> DataFrame:
+        """Of ``fact_values``, those of each station's hottest hour of a day: enough for daily maxima."""
+        return fact_measures(hottest_hours(self.staged_readings(first_day, last_day + 1)), self.stop_station)
+
+    def temperatures_met(self, first_day: int = PERIOD_START, last_day: int = LAST_LOAD_DAY) -> DataFrame:
+        """Of ``fact_values``, one for each temperature that a station ever had: enough to tell where it was measured."""
+        readings = self.staged_readings(first_day, last_day + 1).dropDuplicates(["sourceid", "value"])
+        return fact_measures(readings, self.stop_station)

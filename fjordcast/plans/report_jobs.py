@@ -60,7 +60,7 @@ def route_temperature_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_daily_max_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Highest temperature per stop key and day, with the first hour it occurred."""
-    return reports.stop_daily_max_temperature(Derived(spark, root).fact_values())
+    return reports.stop_daily_max_temperature(Derived(spark, root).hottest_facts())
 
 
 def fact_calendar_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 
 from conftest import sf_path
 from fjordcast.operators import observations
+from fjordcast.operators.facts import fact_measures, hottest_hours
+from fjordcast.operators.reports import stop_daily_max_temperature
 from fjordcast.plans import report_jobs, weather_jobs
 from fjordcast.plans.warehouse import Warehouse, inputs_from
 from fjordcast.sources.landed import Landed
@@ -51,3 +53,15 @@ def test_report_facts_equal_keyed_facts_without_key(spark, data_dir):
     values = d.fact_values()
     assert values.columns == keyed.columns
     assert normalize(values.collect()) == normalize(keyed.collect())
+
+
+def test_daily_maxima_send_one_hour_of_a_day_to_the_stops(spark):
+    readings = spark.createDataFrame(
+        [("SN1", 20250301, 3, 1.0), ("SN1", 20250301, 5, 4.0), ("SN1", 20250301, 9, 4.0), ("SN2", 20250301, 1, 4.0)],
+        "sourceid string, datek int, timek int, value double",
+    )
+    bridge = spark.createDataFrame([("a1", "SN1"), ("a1", "SN2"), ("b2", "SN1")], "bkey string, sourceid string")
+    hottest = fact_measures(hottest_hours(readings), bridge)
+    assert hottest.count() == 3
+    whole = stop_daily_max_temperature(fact_measures(readings, bridge))
+    assert sorted(stop_daily_max_temperature(hottest).collect()) == sorted(whole.collect())
