@@ -56,13 +56,14 @@ def route_max_temperature(facts: DataFrame, stop_dim: DataFrame, route_stop: Dat
 
 
 def route_max_temperature_all_days(facts: DataFrame, stop_dim: DataFrame, route_stop: DataFrame,
-                                   route_dim: DataFrame, first_day: int, last_day: int) -> DataFrame:
+                                   route_dim: DataFrame, first_day: int, last_day: int,
+                                   history: DataFrame | None = None) -> DataFrame:
     """The history-scope report for every day from ``first_day`` to ``last_day`` at once."""
     on_route = route_names_of_stops(route_stop, route_dim)
     in_range = facts.where(F.col("kdate").between(first_day, last_day))
     per_stop_day = in_range.groupBy("bkey", "kdate").agg(F.max("temperatur").alias("t"))
     route_max = per_stop_day.join(on_route, "bkey").groupBy(N, "kdate").agg(F.max("t").alias("max_temperature"))
-    names = _name_at_history_match(route_max, [N, "kdate"], on_route, facts, stop_dim)
+    names = _name_at_history_match(route_max, [N, "kdate"], on_route, facts if history is None else history, stop_dim)
     return route_max.join(names, [N, "kdate"], "left").select(N, "kdate", "stop_name", "max_temperature")
 
 

@@ -36,8 +36,8 @@ def route_max_temperature_all_days(spark: SparkSession, root: str, first_day: in
                                    last_day: int = LAST_LOAD_DAY) -> DataFrame:
     """The route report for every day of the period in one pass."""
     d = Derived(spark, root)
-    return reports.route_max_temperature_all_days(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, first_day,
-                                                  last_day)
+    return reports.route_max_temperature_all_days(d.hottest_facts(), d.stop_dim, d.route_stop, d.route_dim, first_day,
+                                                  last_day, d.temperatures_met())
 
 
 def route_stop_temperatures(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
