@@ -34,11 +34,12 @@ def _name_at_history_match(route_max: DataFrame, keys: list[str], on_route: Data
 
 
 def route_max_temperature(facts: DataFrame, stop_dim: DataFrame, route_stop: DataFrame, route_dim: DataFrame,
-                          day: int, stop_scope: str = "history") -> DataFrame:
+                          day: int, stop_scope: str = "history", history: DataFrame | None = None) -> DataFrame:
     """Per route name, the highest temperature of ``day`` and a stop where it was measured.
 
     ``stop_scope='history'`` names the greatest stop on the route with a fact of any day at
     that temperature; ``'day'`` requires the fact to be of ``day`` itself. Hottest first.
+    ``history`` has the facts of any day when ``facts`` holds only what the maxima need.
     """
     on_route = route_names_of_stops(route_stop, route_dim)
     per_stop = facts.where(F.col("kdate") == day).groupBy("bkey").agg(F.max("temperatur").alias("t"))
@@ -48,7 +49,7 @@ def route_max_temperature(facts: DataFrame, stop_dim: DataFrame, route_stop: Dat
         out = best.select(N, F.col("m.buss_stopp_name").alias("stop_name"), F.col("m.t").alias("max_temperature"))
     elif stop_scope == "history":
         route_max = per_stop.join(on_route, "bkey").groupBy(N).agg(F.max("t").alias("max_temperature"))
-        names = _name_at_history_match(route_max, [N], on_route, facts, stop_dim)
+        names = _name_at_history_match(route_max, [N], on_route, facts if history is None else history, stop_dim)
         out = route_max.join(names, N, "left").select(*ROUTE_REPORT_COLUMNS)
     else:
         raise ValueError(f"stop_scope must be 'history' or 'day', not {stop_scope!r}")

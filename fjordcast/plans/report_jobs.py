@@ -12,7 +12,8 @@ from fjordcast.plans.warehouse import Warehouse
 def route_max_temperature(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """Per route name, the day's highest temperature and a stop where it was measured on any day."""
     d = Derived(spark, root)
-    return reports.route_max_temperature(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day, "history")
+    return reports.route_max_temperature(d.hottest_facts(), d.stop_dim, d.route_stop, d.route_dim, day, "history",
+                                         d.temperatures_met())
 
 
 def stored_route_max_temperature(wh: Warehouse, day: int = REPORT_DAY, stop_scope: str = "history") -> DataFrame:
@@ -29,7 +30,7 @@ def stored_route_daily_max(wh: Warehouse) -> DataFrame:
 def route_max_temperature_day_scope(spark: SparkSession, root: str, day: int = REPORT_DAY) -> DataFrame:
     """As the route report, but the named stop must have measured the maximum on that day."""
     d = Derived(spark, root)
-    return reports.route_max_temperature(d.fact_values(), d.stop_dim, d.route_stop, d.route_dim, day, "day")
+    return reports.route_max_temperature(d.hottest_facts(), d.stop_dim, d.route_stop, d.route_dim, day, "day")
 
 
 def route_max_temperature_all_days(spark: SparkSession, root: str, first_day: int = PERIOD_START,
