@@ -52,13 +52,23 @@ def fan_out(readings: DataFrame, pairs: DataFrame, broadcast_rows: int = 200_000
     return readings.withColumn("_share", share).join(pairs.withColumn("_share", shares), ["sourceid", "_share"])
 
 
+def by_hours(readings: DataFrame, shares: int = 8) -> DataFrame:
+    """Deal readings to as many tasks as the session shuffles to, by day and a share of its hours.
+
+    Readings are few and small beside their facts, so left as they lie, a few tasks would make all facts. A
+    task has few days, and so writes few files.
+    """
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return readings.repartition(tasks, "datek", F.pmod("timek", F.lit(shares)))
+
+
 def fact_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Join each reading to every bridge pair of its station; the temperature is copied unchanged.
 
     Readings are unique per (station, date, hour) and pairs are distinct, so the result is
     unique on the fact key without a further aggregation.
     """
-    joined = fan_out(readings, pairs.select("bkey", "sourceid", "pair_rank"))
+    joined = fan_out(by_hours(readings), pairs.select("bkey", "sourceid", "pair_rank"))
     return joined.select(
         surrogate_key(F.col("datek"), F.col("timek"), F.col("pair_rank")).alias("skey"),
         "bkey",
@@ -69,6 +79,15 @@ def fact_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def hottest_hours(readings: DataFrame) -> DataFrame:
+    """Per station and day, the first of its hottest readings.
+
+    All stops of a station have its readings, so the facts of these have the highest temperature of every stop and day.
+    """
+    best = readings.groupBy("sourceid", "datek").agg(F.max(F.struct("value", (-F.col("timek")).alias("neg"))).alias("m"))
+    return best.select("sourceid", "datek", (-F.col("m.neg")).alias("timek"), F.col("m.value").alias("value"))
+
+
 def fact_measures(readings: DataFrame, stop_station: DataFrame) -> DataFrame:
     """The fact rows without their surrogate key, for reports that never read it.
 
@@ -79,15 +98,6 @@ def fact_measures(readings: DataFrame, stop_station: DataFrame) -> DataFrame:
     return joined.select(
         "bkey",
         F.col("sourceid").alias("weatherskey"),
-def hottest_hours(readings: DataFrame) -> DataFrame:
-    """Per station and day, the first of its hottest readings.
-
-    All stops of a station have its readings, so the facts of these have the highest temperature of every stop and day.
-    """
-    best = readings.groupBy("sourceid", "datek").agg(F.max(F.struct("value", (-F.col("timek")).alias("neg"))).alias("m"))
-    return best.select("sourceid", "datek", (-F.col("m.neg")).alias("timek"), F.col("m.value").alias("value"))
-
-
         F.col("timek").alias("ktime"),
         F.col("datek").alias("kdate"),
         F.col("value").alias("temperatur"),

@@ -434,7 +434,7 @@ class Warehouse:
         met = pairs.join(readings.select("sourceid"), "sourceid", "left_semi")
         repeated = [checks.check_unique(rows, "", key) for rows, key in (
             (hours, ["sourceid", "slot"]), (met, ["bkey", "sourceid"]), (met, ["pair_rank"]))]
-        if any(not r.isEmpty() for r in repeated):
+        if _union([r.select("row_count") for r in repeated], "row_count bigint", self.spark).count():
             self.refuse_violations(fact_rows(readings, pairs).select(*FACT_COLUMNS))
             return
         values = met.select("bkey", F.col("sourceid").alias("weatherskey")).unionByName(

@@ -252,3 +252,13 @@ def test_loads_check_readings_and_pairs_instead_of_all_facts(spark, scratch, sma
         wh.refuse_unfit(readings.unionByName(readings), pairs)
     with pytest.raises(LoadRejected, match="bkey no such stop"):
         wh.refuse_unfit(readings, pairs.withColumn("bkey", F.concat(F.lit("no such stop"), "pair_rank")))
+
+
+def test_facts_are_made_by_as_many_tasks_as_a_shuffle_has(spark):
+    readings = spark.createDataFrame(
+        [("SN1", 20250301 + d, h, 1.5) for d in range(20) for h in range(24)], "sourceid string, datek int, timek int, value double"
+    ).coalesce(1)
+    pairs = spark.createDataFrame([("a1", "SN1", 0), ("b2", "SN1", 1)], "bkey string, sourceid string, pair_rank bigint")
+    facts = fact_rows(readings, pairs)
+    assert facts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert facts.count() == 2 * 20 * 24
