@@ -82,21 +82,12 @@ def _day_text(day: int) -> str:
     return f"{digits[:4]}-{digits[4:6]}-{digits[6:]}"
 
 
-def good_observations(
-    items: DataFrame,
-    start: int = DEFAULT_START,
-    end: int = DEFAULT_END,
-    element: str = DEFAULT_ELEMENT,
-) -> DataFrame:
-    """Observations of ``element`` with quality 0 and a value, keyed by station, date and hour.
+def element_observations(items: DataFrame, element: str = DEFAULT_ELEMENT) -> DataFrame:
+    """Observations of ``element`` with quality 0 and a value, keyed by station, date and hour, of any time.
 
     The full sensor id is kept as ``sensor_id`` (Spark resolves names without regard to
-    case, so it cannot sit beside ``sourceid``). Filters run before any grouping so that
-    only surviving rows are shuffled. The period is also a plain range on the time's text, which
-    the scan can use to skip other days.
+    case, so it cannot sit beside ``sourceid``).
     """
-    time = F.col("referenceTime")
-    items = items.where((time >= _day_text(start)) & (time < _day_text(end)))
     obs = flatten_observations(items, ["elementId", "value", "unit", "qualityCode"])
     return (
         obs.where((F.col("elementId") == element) & (F.col("qualityCode") == 0) & is_present("value"))
@@ -108,10 +99,30 @@ def good_observations(
                 "timek": hour_key_of("referenceTime"),
             }
         )
-        .where((F.col("datek") >= start) & (F.col("datek") < end))
     )
 
 
+def good_observations(
+    items: DataFrame,
+    start: int = DEFAULT_START,
+    end: int = DEFAULT_END,
+    element: str = DEFAULT_ELEMENT,
+) -> DataFrame:
+    """The period's observations of ``element`` with quality 0 and a value, keyed by station, date and hour.
+
+    Filters run before any grouping so that only surviving rows are shuffled. The period is also a
+    plain range on the time's text, which the scan can use to skip other days.
+    """
+    time = F.col("referenceTime")
+    items = items.where((time >= _day_text(start)) & (time < _day_text(end)))
+    return in_period(element_observations(items, element), start, end)
+
+
+def in_period(keyed: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """Rows with ``start <= datek < end``."""
+    return keyed.where((F.col("datek") >= start) & (F.col("datek") < end))
+
+
 def first_in_payload_order(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the ``values`` of the row that comes first in (response, item, observation) order.
 

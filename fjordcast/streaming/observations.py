@@ -10,7 +10,8 @@ itself added, so a replay makes up for any of them that a failure left out. A me
 stored partitions of the days that its batch has, so its cost doesn't grow with the history, and facts
 that break a key or a reference stop the batch before anything of them is written. Responses
 land in ``response_id`` order, so the first reading kept for a key is never replaced. A batch takes all
-files landed since the last one: tasks that land files side by side finish them in any order.
+files landed since the last one: tasks that land files side by side finish them in any order. Observations are
+picked in the stream itself, since a batch hands over whole rows: so only the fields in use are read from the files.
 """
 
 from __future__ import annotations
@@ -125,35 +126,43 @@ class ObservationStream:
         new = materialize(rejects.join(known, "response_id", "left_anti"))
         new.write.mode("append").parquet(self.path("quarantine"))
 
-    def _items_batch(self, batch: DataFrame, batch_id: int) -> None:
-        items = batch
-        if self.plan.late_limit_hours is not None:
-            items = self._drop_late(items, batch_id)
+    def _observations(self, items: DataFrame) -> DataFrame:
+        """The good observations that the plan needs: of any time for windows, else of the load's period."""
+        good = obs.element_observations(items) if self.plan.hourly_windows else obs.good_observations(items)
+        return good.drop("elementId", "qualityCode")
+
+    def _observations_batch(self, good: DataFrame, batch_id: int) -> None:
+        if self.plan.readings or self.plan.late_limit_hours is not None:
+            in_period = obs.in_period(good)
+            if self.plan.late_limit_hours is None:
+                self._merge_observations(in_period)
+            else:
+                flagged = reuse(late_observation_flags(in_period, self.landed_responses(), self.plan.late_limit_hours).select(
+                    *obs.READING_KEY, "value", "unit", *obs.PAYLOAD_ORDER, "_late"))
+                try:
+                    self._note_late(flagged.where("_late"), batch_id)
+                    self._merge_observations(flagged.where(~F.col("_late")))
+                finally:
+                    flagged.unpersist()
+        if self.plan.hourly_windows:
+            self._merge_windows(good)
+
+    def _merge_observations(self, good: DataFrame) -> None:
         if self.plan.readings:
-            readings = self._merge_readings(items)
+            readings = self._merge_readings(good)
             if self.plan.facts is not None:
                 self._merge_facts(readings)
-        if self.plan.hourly_windows:
-            self._merge_windows(items)
 
-    def _drop_late(self, items: DataFrame, batch_id: int) -> DataFrame:
-        """Keep items of on-time observations; note late ones that pass the filters by their place in the payload."""
-        good = obs.good_observations(items)
-        flagged = reuse(late_observation_flags(good, self.landed_responses(), self.plan.late_limit_hours))
-        late = flagged.where("_late").select(
+    def _note_late(self, late: DataFrame, batch_id: int) -> None:
+        """Store late observations by their place in the payload."""
+        places = late.select(
             "sourceid", "datek", F.col("response_id").cast("bigint"), F.col("item_pos").cast("int"),
             F.col("obs_pos").cast("int"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         ).distinct()
-        self._replace_partitions("late_observations", late, "batch_id")
-        self._on_time = flagged.where(~F.col("_late"))
-        return items
+        self._replace_partitions("late_observations", places, "batch_id")
 
-    def _merge_readings(self, items: DataFrame) -> DataFrame:
+    def _merge_readings(self, good: DataFrame) -> DataFrame:
         """Insert first readings for keys the staging table lacks; returns what it then holds for the batch's keys."""
-        if self.plan.late_limit_hours is not None:
-            good = self._on_time
-        else:
-            good = obs.good_observations(items)
         first = materialize(obs.first_in_payload_order(good, obs.READING_KEY, ["value", "unit"]))
         known = on_days(self.wh.table("stg_reading"), first, "datek").select(*obs.READING_KEY)
         new = materialize(first.join(known, obs.READING_KEY, "left_anti").select(*obs.READING_COLUMNS))
@@ -182,13 +191,9 @@ class ObservationStream:
             maxima = materialize(route_daily_max(touched, fan.route_stop, fan.route_dim))
             self._replace_partitions("route_daily_max", maxima, "kdate")
 
-    def _merge_windows(self, items: DataFrame) -> None:
+    def _merge_windows(self, good: DataFrame) -> None:
         """Keep the first measurement per (sensor, referenceTime), then recompute touched days."""
-        good = obs.flatten_observations(items, ["elementId", "value", "qualityCode"]).where(
-            (F.col("elementId") == obs.DEFAULT_ELEMENT) & (F.col("qualityCode") == 0) & (F.col("value").isNotNull())
-            & ~F.isnan("value")
-        )
-        first = good.groupBy(F.col("sourceId").alias("sensor_id"), "referenceTime").agg(
+        first = good.groupBy("sensor_id", "referenceTime").agg(
             F.min(F.struct(*obs.PAYLOAD_ORDER, "value")).alias("f")
         )
         epoch = hour_start_epoch("referenceTime")
@@ -237,9 +242,9 @@ class ObservationStream:
             .start()
         )
         q1.awaitTermination()
-        items = self._landed_stream("items", self.items_schema)
+        good = self._observations(self._landed_stream("items", self.items_schema))
         q2 = (
-            items.writeStream.foreachBatch(self._items_batch)
+            good.writeStream.foreachBatch(self._observations_batch)
             .option("checkpointLocation", f"{self.checkpoint}/items")
             .trigger(availableNow=True)
             .start()

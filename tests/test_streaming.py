@@ -133,3 +133,14 @@ def test_files_landed_side_by_side_form_one_batch(spark, scratch, small):
         rows.coalesce(1).write.mode("append").parquet(f"{stream.landing}/items")
     stream.run_available()
     assert [r["value"] for r in stream.readings().collect()] == [value]
+
+
+def test_batches_get_only_the_observation_fields_in_use(spark, scratch, small, monkeypatch):
+    stream = _stream(spark, scratch, small, lambda wh: StreamPlan())
+    _land(stream, small)
+    batches = []
+    merge = stream._merge_readings
+    monkeypatch.setattr(stream, "_merge_readings", lambda good: batches.append(set(good.columns)) or merge(good))
+    stream.run_available()
+    assert batches and not any({"observations", "elementId", "qualityCode"} & columns for columns in batches)
+    assert normalize(stream.readings().collect()) == normalize(obs.hourly_readings(small.obs_items).collect())
