@@ -156,12 +156,16 @@ def grid_knn(
     depth = min(DEEPEST, max(1, math.ceil(math.log(span / cell, SPLIT))))
     point_cols = points.columns
     pending = points
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled: list[DataFrame] = []
     while True:
         few = n_pending * n_cand <= FINISH_PAIRS
         final = cell >= span or (tolerance == 0 and (few or len(settled) >= GRID_LEVELS))
         if final:
             cell = span * 1.001
+        if n_cand <= broadcast_rows:
+            # All pairs of a point are then made in the task that ranks them, so only points are shuffled.
+            pending = pending.repartition(tasks, "pid")
         c = F.lit(cell)
         located = pending.withColumns({f"g{j}": F.floor((F.col(p) - F.lit(lo[j])) / c) for j, p in enumerate(pcols)})
         frac = [(F.col(p) - F.lit(lo[j])) - F.col(f"g{j}") * c for j, p in enumerate(pcols)]

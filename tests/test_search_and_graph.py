@@ -197,3 +197,13 @@ def test_long_chains_of_routes_are_followed_to_their_end(spark):
     assert {(r["component"], r["component_size"]) for r in components} == {(0, 30)}
     rides = {r["bkey"]: r["rides"] for r in graph.rides_from(chain, spark.createDataFrame([(0,)], "bkey int")).collect()}
     assert rides == {b: b for b in range(31)}
+
+
+def test_pairs_of_a_stop_are_ranked_where_they_are_made(spark):
+    stops = spark.range(50).selectExpr("cast(id as string) stop_id", "60 + id / 100 stop_lat", "5 + id / 70 stop_lon")
+    stations = spark.range(20).selectExpr("cast(id as string) weatherskey", "60 + id / 40 latitude", "5 + id / 30 longitude")
+    found = spatial.planar_knn(stops, stations, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert 0 <= plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(pid")
+    assert found.count() == 50
