@@ -39,6 +39,14 @@ def test_a_changed_file_is_noticed(spark):
     assert sorted(map(tuple, bulk_text.differing_rows(left, right).collect())) == [("", -1), ("x", 1)]
 
 
+def test_digests_tell_tables_apart(spark):
+    rows = [("a", None), (None, "a"), ("", None), ("x", "y"), ("x", "y")]
+    digest = bulk_text.row_digest(spark.createDataFrame(rows, "a string, b string"))
+    assert digest == bulk_text.row_digest(spark.createDataFrame(rows[::-1], "a string, b string").repartition(3))
+    for other in (rows[1:], [rows[1], *rows[1:]], [(None, None), *rows[1:]], [*rows[:2], (None, ""), *rows[3:]], [*rows[:4], ("", None)]):
+        assert digest != bulk_text.row_digest(spark.createDataFrame(other, "a string, b string"))
+
+
 @pytest.mark.parametrize("bad", ["12x", "99999"])
 def test_values_that_do_not_fit_are_errors(spark, scratch, bad):
     folder = f"{scratch}/bad-{bad}"
