@@ -15,6 +15,7 @@ from fjordcast.functions.keys import (
     stripped_id,
 )
 from fjordcast.operators import observations as obs
+from fjordcast.session import materialize
 
 
 def _shared_keys(rows: DataFrame, key: str, member: str, count_name: str, list_name: str) -> DataFrame:
@@ -81,18 +82,23 @@ def feed_orphan_references(stop_times: DataFrame, trips: DataFrame, stops: DataF
     return out
 
 
-def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
+def repeated_rows(df: DataFrame, table_name: str, broadcast_rows: int = 5_000_000) -> DataFrame:
     """Row count, distinct-row count and their difference for one table.
 
     Distinct compares whole rows by value, arrays and structs included; Spark groups nulls
-    together and normalises NaN, so both count as equal to themselves.
+    together and normalises NaN, so both count as equal to themselves. Equal rows have equal hashes, so
+    only rows whose hash occurs again are dealt out and compared, unless there are more than
+    ``broadcast_rows`` such hashes.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        "distinct_rows",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("extra_rows"),
+    digest = F.xxhash64(*df.columns)
+    again = materialize(df.select(digest.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h"))
+    alike = df
+    if again.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        alike = df.withColumn("_h", digest).join(F.broadcast(again), "_h", "left_semi").select(*df.columns)
+    per_row = alike.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    extra = per_row.agg(F.coalesce(F.sum("_more"), F.lit(0)).cast("bigint").alias("extra_rows"))
+    return df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(extra).select(
+        F.lit(table_name).alias("table_name"), "rows", (F.col("rows") - F.col("extra_rows")).alias("distinct_rows"), "extra_rows",
     )
 
 

@@ -197,3 +197,12 @@ def test_conflicts_deal_rows_once(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
     assert [tuple(r)[3:] for r in found.collect()] == [(1, 3, 2, 2.0, 3.5)]
+
+
+def test_equal_rows_are_counted_with_their_lists(spark):
+    # Made up for the test: hashes pass over nulls, so the first two rows have the same one but differ.
+    rows = [(1, [(None, "a")]), (1, [("a", None)]), (2, None), (2, None), (2, None), (3, [("b", "c")]), (3, [("b", "c")]), (4, [])]
+    table = spark.createDataFrame(rows, "id int, parts array<struct<x string, y string>>")
+    for at_most in (5, 0):
+        assert tuple(quality.repeated_rows(table, "t", at_most).first()) == ("t", 8, 5, 3)
+    assert tuple(quality.repeated_rows(table.limit(0), "t").first()) == ("t", 0, 0, 0)
