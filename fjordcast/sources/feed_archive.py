@@ -1,6 +1,7 @@
 """GTFS feed archives: ZIP files of CSV text, read by header name into typed tables.
 
-A ZIP can't be split, so one task unpacks each archive, piece by piece, into shared storage. Pieces end
+A compressed file can't be split, so one task unpacks each file of an archive, piece by piece, into shared storage,
+and never holds more than a piece. Pieces end
 where a record ends and start with their file's header, so Spark's CSV reader takes them apart in many tasks,
 quoted line breaks included. Files with different headers are read on their own and united by column
 name: their column order does not matter and extra columns are ignored. Values stay text until Spark
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,18 +68,36 @@ def record_pieces(member: BinaryIO, size: int) -> Iterator[tuple[str, str]]:
             return
 
 
+def opened(path: str) -> BinaryIO:
+    """A stored file, to be read from any place on without holding all of it."""
+    storage, name = fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6] != "/" else path)
+    return storage.open_input_file(name)
+
+
+def can_open(path: str) -> bool:
+    """Whether tasks can read this file piece by piece; other files are handed to them whole."""
+    try:
+        opened(path).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def unpack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A row for each piece of the feed's tables: the table, a digest of its header, and the text."""
+    """A row for each piece of the feed's tables: the table, a digest of its header, and the text.
+
+    Each row names a table and has its archive's ``path``, or the archive itself as ``content``.
+    """
     for batch in batches:
-        for content in batch.column("content"):
-            with zipfile.ZipFile(io.BytesIO(content.as_buffer())) as archive:
-                for table in FEED_SCHEMAS:
-                    if f"{table}.txt" not in archive.namelist():
-                        continue
-                    with archive.open(f"{table}.txt") as member:
-                        for header, piece in record_pieces(member, size):
-                            layout = hashlib.sha256(header.encode()).hexdigest()[:16]
-                            yield pa.RecordBatch.from_pydict({"table": [table], "layout": [layout], "text": [f"{header}\n{piece}"]})
+        for source, table in zip(batch.column(0), batch.column("table").to_pylist()):
+            file = opened(source.as_py()) if batch.schema.names[0] == "path" else io.BytesIO(source.as_buffer())
+            with file, zipfile.ZipFile(file) as archive:
+                if f"{table}.txt" not in archive.namelist():
+                    continue
+                with archive.open(f"{table}.txt") as member:
+                    for header, piece in record_pieces(member, size):
+                        layout = hashlib.sha256(header.encode()).hexdigest()[:16]
+                        yield pa.RecordBatch.from_pydict({"table": [table], "layout": [layout], "text": [f"{header}\n{piece}"]})
 
 
 def _layouts(spark: SparkSession, folder: str, table: str) -> list[str]:
@@ -102,10 +122,16 @@ def read_feed(spark: SparkSession, archives: str, piece_bytes: int = PIECE_BYTES
     """The feed tables (stops, routes, trips, stop_times) of every archive matching ``archives``.
 
     Empty fields are null, quoted empty ones are empty text. A column that a file lacks is null, and a
-    table that no archive has is empty. An archive is at most 2 GB, packed.
+    table that no archive has is empty. An archive in a store that only Spark reads is at most 2 GB, packed.
     """
     folder = run_folder(spark, "feed")
-    packed = spark.read.format("binaryFile").load(archives).select("content")
+    found = spark.read.format("binaryFile").load(archives)
+    first = found.select("path").first()
+    tables = F.explode(F.array(*[F.lit(t) for t in FEED_SCHEMAS])).alias("table")
+    packed = found.select("content", tables)
+    if first is not None and can_open(first["path"]):
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        packed = found.select("path", tables).repartition(tasks, "path", "table")
     pieces = packed.mapInArrow(lambda rows: unpack(rows, piece_bytes), "table string, layout string, text string")
     pieces.write.option("maxRecordsPerFile", 1).partitionBy("table", "layout").text(folder)
     return {table: _read_table(spark, folder, table) for table in FEED_SCHEMAS}

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from conftest import normalize
@@ -87,3 +88,14 @@ def test_contents_of_documents_stay_where_they_are_read(spark, scratch):
     rows, _ = json_documents.read_observation_documents(spark, f"{folder}/*", manifest)
     assert sorted(r["response_id"] for r in rows.collect()) == [1, 2]
     assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
+def test_archives_are_unpacked_from_where_they_lie(spark, scratch):
+    path = f"{scratch}/whole-feed.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("routes.txt", "route_id,route_type\n1,3\n2,3\n")
+    assert feed_archive.can_open(f"file:{path}") and not feed_archive.can_open("viewfs://tables/feed.zip")
+    whole = pa.RecordBatch.from_pydict({"content": [open(path, "rb").read()] * 2, "table": ["routes", "stops"]})
+    named = pa.RecordBatch.from_pydict({"path": [f"file:{path}"] * 2, "table": ["routes", "stops"]})
+    pieces = [[r for b in feed_archive.unpack([rows], 9) for r in b.to_pylist()] for rows in (whole, named)]
+    assert pieces[0] == pieces[1] and "".join(p["text"].partition("\n")[2] for p in pieces[1]) == "1,32,3"
