@@ -8,11 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fjordcast.session import materialize
+
 UNIQUE_COLUMNS = ["table_name", "key_columns", "key_value", "row_count"]
 REFERENCE_COLUMNS = ["child_table", "child_column", "value", "row_count"]
 COLUMN_CHECK_COLUMNS = ["table_name", "column_name", "rule", "row_count"]
 
 
+def rows_alike(df: DataFrame, columns: list[str], broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Every row that has the same values in ``columns`` as another one, and hardly any others.
+
+    Equal values have equal hashes, so only the hashes are dealt out, and rows stay where they are read. If more than
+    ``broadcast_rows`` hashes occur again, all rows are returned.
+    """
+    digest = F.xxhash64(*columns)
+    again = materialize(df.select(digest.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h"))
+    if again.limit(broadcast_rows + 1).count() > broadcast_rows:
+        return df
+    return df.withColumn("_h", digest).join(F.broadcast(again), "_h", "left_semi").select(*df.columns)
+
+
 def check_unique(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """Key values held by more than one row; rows with a null key part are exempt."""
     present = df

@@ -15,7 +15,7 @@ from fjordcast.functions.keys import (
     stripped_id,
 )
 from fjordcast.operators import observations as obs
-from fjordcast.session import materialize
+from fjordcast.operators.checks import rows_alike
 
 
 def _shared_keys(rows: DataFrame, key: str, member: str, count_name: str, list_name: str) -> DataFrame:
@@ -90,12 +90,7 @@ def repeated_rows(df: DataFrame, table_name: str, broadcast_rows: int = 5_000_00
     only rows whose hash occurs again are dealt out and compared, unless there are more than
     ``broadcast_rows`` such hashes.
     """
-    digest = F.xxhash64(*df.columns)
-    again = materialize(df.select(digest.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h"))
-    alike = df
-    if again.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        alike = df.withColumn("_h", digest).join(F.broadcast(again), "_h", "left_semi").select(*df.columns)
-    per_row = alike.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    per_row = rows_alike(df, df.columns, broadcast_rows).groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
     extra = per_row.agg(F.coalesce(F.sum("_more"), F.lit(0)).cast("bigint").alias("extra_rows"))
     return df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(extra).select(
         F.lit(table_name).alias("table_name"), "rows", (F.col("rows") - F.col("extra_rows")).alias("distinct_rows"), "extra_rows",

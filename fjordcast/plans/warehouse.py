@@ -270,9 +270,19 @@ class Warehouse:
 
     # -- checks --------------------------------------------------------------------------
     def unique_violations(self, overrides: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Repeated keys of the stored tables, or of the ``overrides`` that are about to replace them.
+
+        Of stored tables, keys of several columns are only compared where their hashes repeat.
+        """
         overrides = overrides or {}
+
+        def rows_of(table: str, key: list[str]) -> DataFrame:
+            if table in overrides:
+                return overrides[table]
+            return checks.rows_alike(self.table(table), key) if len(key) > 1 else self.table(table)
+
         parts = [
-            checks.check_unique(overrides[t] if t in overrides else self.table(t), t, key)
+            checks.check_unique(rows_of(t, key), t, key)
             for t, key in UNIQUE_KEYS
             if t in overrides or not overrides
         ]

@@ -206,3 +206,10 @@ def test_equal_rows_are_counted_with_their_lists(spark):
     for at_most in (5, 0):
         assert tuple(quality.repeated_rows(table, "t", at_most).first()) == ("t", 8, 5, 3)
     assert tuple(quality.repeated_rows(table.limit(0), "t").first()) == ("t", 0, 0, 0)
+
+
+def test_only_rows_with_repeated_keys_are_alike(spark):
+    rows = spark.createDataFrame([("a", 1, 0), ("a", 1, 5), ("a", 2, 0), ("b", 1, 0), (None, 3, 0)], "x string, n int, more int")
+    assert sorted(map(tuple, checks.rows_alike(rows, ["x", "n"]).collect())) == [("a", 1, 0), ("a", 1, 5)]
+    assert checks.rows_alike(rows, ["x", "n"], 0).count() == 5
+    assert tuple(checks.check_unique(checks.rows_alike(rows, ["x", "n"]), "t", ["x", "n"]).first()) == ("t", "x,n", "a|1", 2)
